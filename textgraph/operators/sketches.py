@@ -1,0 +1,68 @@
+"""Frequent items in bounded memory (Misra-Gries summaries).
+
+Each task folds the words of its partition into a summary of at most ``capacity``
+counters: whenever the summary outgrows it, every counter is lowered by the
+(capacity+1)-th largest count and the ones that fall to zero are dropped. A counter
+then undercounts its word by at most (rows of the partition) / (capacity + 1).
+Summaries are mergeable by adding counters, so the per-partition summaries are
+combined with an ordinary distributed aggregation and the total undercount of any
+word stays below N / (capacity + 1) for N words in all.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textgraph.functions.ordering import top_k
+
+
+def capacity_for(error: float) -> int:
+    """Counters per summary so that estimates undercount by less than ``error`` * N."""
+    return math.ceil(1.0 / error)
+
+
+def _summarize(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    import pandas as pd
+
+    summary = pd.Series(dtype="int64")
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        counted = pc.value_counts(batch.column(0))
+        fresh = pd.Series(
+            counted.field("counts").to_numpy(zero_copy_only=False),
+            index=counted.field("values").to_pandas(),
+            dtype="int64",
+        )
+        summary = summary.add(fresh, fill_value=0).astype("int64")
+        if len(summary) > capacity:
+            cut = summary.nlargest(capacity + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(summary.index.tolist(), pa.string()), pa.array(summary.to_numpy(), pa.int64())],
+        names=["item", "n"],
+    )
+
+
+def frequent_items(items: DataFrame, column: str, error: float = 0.0005) -> DataFrame:
+    """``item, n_est`` for every item kept by some partition's summary.
+
+    ``n_est`` never exceeds the true count and falls short of it by less than
+    ``error`` times the number of non-null items.
+    """
+    capacity = capacity_for(error)
+    values = items.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
+    summaries = values.mapInArrow(lambda it: _summarize(it, capacity), "item string, n long")
+    return summaries.groupBy("item").agg(F.sum("n").alias("n_est"))
+
+
+def approx_top_items(items: DataFrame, column: str, k: int, error: float = 0.0005) -> DataFrame:
+    """``place, item, n_est``: the k items with the highest estimated counts."""
+    estimates = frequent_items(items, column, error)
+    return top_k(estimates, k, (F.col("n_est").desc(), F.col("item").asc())).select("place", "item", "n_est")
