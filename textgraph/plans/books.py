@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.operators import sketches, words
+from textgraph.plans.sql_common import BOOK_WORDS_SQL, STRIPPED_TEXT_SQL, WHITESPACE_SQL, count_words_sql, top_k_sql
 from textgraph.session import scratch_path
 from textgraph.sources.store import SnapshotTable
 from textgraph.sources.tables import read_table
@@ -97,3 +98,59 @@ def merge_word_counts(spark: SparkSession, tables_dir: str, store_path: str | No
     table.upsert(arrived, "books-from-m", words.add_counts)
     table.upsert(arrived, "books-from-m", words.add_counts)
     return table.read()
+
+
+# -- reference SQL -----------------------------------------------------------------------
+
+WORD_COUNT_SQL = count_words_sql(BOOK_WORDS_SQL)
+
+STRIPPED_WORD_COUNT_SQL = count_words_sql(
+    f"SELECT unnest(string_split({STRIPPED_TEXT_SQL}, ' ')) AS word FROM book_lines"
+)
+
+STRIPPED_BOOK_LINES_SQL = f"SELECT line_id, book, line_no, {STRIPPED_TEXT_SQL} AS text FROM book_lines"
+
+TOP_3_WORDS_SQL = top_k_sql(WORD_COUNT_SQL, 3)
+
+TOP_5_WORDS_SQL = top_k_sql(WORD_COUNT_SQL, 5)
+
+TOP_5_STRIPPED_WORDS_SQL = top_k_sql(STRIPPED_WORD_COUNT_SQL, 5)
+
+WORDS_BY_FREQUENCY_DESC_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word)::BIGINT AS place, word, n FROM ({WORD_COUNT_SQL})
+"""
+
+WORDS_BY_FREQUENCY_ASC_SQL = f"""
+SELECT row_number() OVER (ORDER BY n ASC, word)::BIGINT AS place, word, n FROM ({WORD_COUNT_SQL})
+"""
+
+VOCABULARY_SIZE_SQL = f"SELECT count(*)::BIGINT AS n_words, sum(n)::BIGINT AS n_tokens FROM ({WORD_COUNT_SQL})"
+
+WORD_COUNT_PER_BOOK_SQL = """
+SELECT book, word, count(*)::BIGINT AS n
+FROM (SELECT book, unnest(string_split(text, ' ')) AS word FROM book_lines)
+GROUP BY book, word
+"""
+
+TOP_5_WORDS_PER_BOOK_SQL = f"""
+SELECT book, place, word, n FROM (
+  SELECT book, row_number() OVER (PARTITION BY book ORDER BY n DESC, word)::INTEGER AS place, word, n
+  FROM ({WORD_COUNT_PER_BOOK_SQL})
+) WHERE place <= 5
+"""
+
+VOCABULARY_SIZE_PER_BOOK_SQL = f"""
+SELECT l.book, l.n_lines, w.n_words, l.n_tokens
+FROM (SELECT book, count(*)::BIGINT AS n_lines, sum(len(string_split(text, ' ')))::BIGINT AS n_tokens
+      FROM book_lines GROUP BY book) AS l
+JOIN (SELECT book, count(*)::BIGINT AS n_words FROM ({WORD_COUNT_PER_BOOK_SQL}) GROUP BY book) AS w USING (book)
+"""
+
+TRIMMED_VOCABULARY_BOTH_ORDERS_SQL = f"""
+WITH counts AS ({count_words_sql(
+    "SELECT unnest(string_split(trim(text, " + WHITESPACE_SQL + "), ' ')) AS word FROM book_lines")})
+SELECT word, n,
+       row_number() OVER (ORDER BY n DESC, word)::BIGINT AS place_desc,
+       row_number() OVER (ORDER BY n ASC, word)::BIGINT AS place_asc
+FROM counts
+"""

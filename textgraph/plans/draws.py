@@ -30,3 +30,19 @@ def hit_rate_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_hit_rate(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
     """The scaled hit rate of a one-in-ten Bernoulli sample of the draws."""
     return scaled_sampled_hit_rate(_draws(spark, tables_dir), in_unit_circle(), fraction, SCALE, seed)
+
+
+# -- reference SQL -----------------------------------------------------------------------
+
+UNIT_CIRCLE_HIT_RATE_SQL = """
+SELECT n, hits, CASE WHEN n > 0 THEN 4.0::DOUBLE * hits / n END AS estimate FROM (
+  SELECT count(*)::BIGINT AS n, count_if(coalesce(x * x + y * y < 1, false))::BIGINT AS hits FROM draws
+)
+"""
+
+UNIT_CIRCLE_HIT_RATE_PER_BATCH_SQL = """
+SELECT batch, n, hits, CASE WHEN n > 0 THEN 4.0::DOUBLE * hits / n END AS estimate FROM (
+  SELECT batch, count(*)::BIGINT AS n, count_if(coalesce(x * x + y * y < 1, false))::BIGINT AS hits
+  FROM draws GROUP BY batch
+)
+"""

@@ -10,6 +10,7 @@ from textgraph.operators import social
 from textgraph.session import scratch_path
 from textgraph.sources import parsers
 from textgraph.sources.store import SnapshotTable
+from textgraph.plans.links import ranks_sql
 from textgraph.sources.tables import read_table
 
 THRESHOLD = 0.5
@@ -107,3 +108,72 @@ def upsert_flagged_people(spark: SparkSession, tables_dir: str, store_path: str
     table.upsert(arrived, "odd-lines", social.insert_new_names)
     table.upsert(arrived, "odd-lines", social.insert_new_names)
     return table.read()
+
+
+# -- reference SQL -----------------------------------------------------------------------
+
+_FRIEND_FIELDS_SQL = "SELECT line_id, line, string_split(line, ' ') AS p FROM friend_lines"
+_VALID_FRIEND_SQL = "coalesce(len(p) = 2 AND p[1] <> '' AND p[2] <> '', false)"
+
+FRIEND_EDGES_SQL = f"SELECT line_id, p[1] AS src, p[2] AS dst FROM ({_FRIEND_FIELDS_SQL}) WHERE {_VALID_FRIEND_SQL}"
+
+INVALID_FRIEND_LINES_SQL = (
+    f"SELECT line_id, line, len(p)::INTEGER AS n_fields FROM ({_FRIEND_FIELDS_SQL}) WHERE NOT {_VALID_FRIEND_SQL}"
+)
+
+_INCIDENT_FIELDS_SQL = "SELECT line_id, string_split(line, ' ') AS p FROM incident_lines"
+_INCIDENT_DATE_SQL = (
+    "CASE WHEN regexp_full_match(p[2], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+    "THEN try_strptime(p[2], '%m/%d/%Y')::DATE END"
+)
+
+INCIDENTS_SQL = f"""
+SELECT line_id, p[1] AS name, {_INCIDENT_DATE_SQL} AS incident_date, p[3] AS city,
+       CASE WHEN p[4] = 'NULL' THEN []::VARCHAR[] ELSE string_split(p[4], ',') END AS accomplices,
+       CASE WHEN len(p) = 5 THEN p[5] END AS offence
+FROM ({_INCIDENT_FIELDS_SQL}) WHERE len(p) IN (4, 5)
+"""
+
+BAD_INCIDENT_DATES_SQL = f"""
+SELECT line_id, p[1] AS name, p[2] AS date_text
+FROM ({_INCIDENT_FIELDS_SQL}) WHERE len(p) IN (4, 5) AND ({_INCIDENT_DATE_SQL}) IS NULL
+"""
+
+FLAGGED_PEOPLE_SQL = f"SELECT DISTINCT unnest(list_concat([name], accomplices)) AS name FROM ({INCIDENTS_SQL})"
+
+NEIGHBOUR_SHARE_SQL = f"""
+SELECT e.src AS id, count(*)::BIGINT AS degree, count(f.name)::BIGINT AS flagged,
+       count(f.name)::DOUBLE / count(*) AS share
+FROM ({FRIEND_EDGES_SQL}) AS e LEFT JOIN ({FLAGGED_PEOPLE_SQL}) AS f ON e.dst = f.name
+GROUP BY e.src
+"""
+
+AT_RISK_SQL = f"SELECT id FROM ({NEIGHBOUR_SHARE_SQL}) WHERE share > 0.5"
+
+AT_RISK_UNFLAGGED_SQL = f"""
+SELECT s.id, s.degree, s.flagged, s.share FROM ({NEIGHBOUR_SHARE_SQL}) AS s
+WHERE s.share > 0.5 AND NOT EXISTS (SELECT 1 FROM ({FLAGGED_PEOPLE_SQL}) AS f WHERE f.name = s.id)
+"""
+
+INCIDENT_COUNTS_SQL = f"""
+SELECT name, count(*)::BIGINT AS n_records, count(incident_date)::BIGINT AS n_dated,
+       min(incident_date) AS first_date, max(incident_date) AS last_date
+FROM ({INCIDENTS_SQL}) GROUP BY name
+"""
+
+ONE_WAY_PAIRS_SQL = f"""
+WITH pairs AS (SELECT src, dst, count(*)::BIGINT AS n FROM ({FRIEND_EDGES_SQL}) GROUP BY src, dst)
+SELECT p.src, p.dst, p.n FROM pairs AS p
+WHERE p.src <> p.dst AND NOT EXISTS (SELECT 1 FROM pairs AS q WHERE q.src = p.dst AND q.dst = p.src)
+"""
+
+FRIEND_LISTS_SQL = f"SELECT src, list(dst ORDER BY dst) AS dsts FROM ({FRIEND_EDGES_SQL}) GROUP BY src"
+
+FLAGGED_PEOPLE_WITH_ARRIVAL_SQL = f"""
+SELECT a.name, NOT EXISTS (
+  SELECT 1 FROM (SELECT unnest(list_concat([name], accomplices)) AS name FROM ({INCIDENTS_SQL}) WHERE line_id % 2 = 0) AS e
+  WHERE e.name = a.name) AS is_new
+FROM ({FLAGGED_PEOPLE_SQL}) AS a
+"""
+
+FRIEND_GRAPH_PAGERANK_SQL = ranks_sql(f"SELECT src, [dst] AS targets FROM ({FRIEND_EDGES_SQL})")

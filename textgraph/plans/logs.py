@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textgraph.operators import logs, words
+from textgraph.plans.sql_common import MESSAGE_SQL, TAB_SQL, count_words_sql, top_k_sql
 from textgraph.sources.tables import read_table
 
 # Messages of lines starting with this prefix are searched for this substring.
@@ -52,3 +53,41 @@ def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record identity, re-deliveries removed."""
     return logs.distinct_records(_logs(spark, tables_dir))
+
+
+# -- reference SQL -----------------------------------------------------------------------
+
+SELECTED_SQL = "starts_with(line, 'I')"
+HAS_TAB_SQL = f"strpos(line, {TAB_SQL}) > 0"
+
+I_MESSAGES_SQL = f"SELECT log_id, {MESSAGE_SQL} AS message FROM log_lines WHERE {SELECTED_SQL} AND {HAS_TAB_SQL}"
+
+SPARK_MESSAGE_COUNT_SQL = f"SELECT count(*)::BIGINT AS n FROM ({I_MESSAGES_SQL}) WHERE contains(message, 'Spark')"
+
+MESSAGE_WORD_COUNT_SQL = count_words_sql(
+    f"SELECT unnest(string_split({MESSAGE_SQL}, ' ')) AS word FROM log_lines WHERE {HAS_TAB_SQL}"
+)
+
+TOP_10_MESSAGE_WORDS_SQL = top_k_sql(MESSAGE_WORD_COUNT_SQL, 10)
+
+MATCHES_PER_HOST_SQL = f"""
+SELECT host, count(*)::BIGINT AS n_selected,
+       count_if({HAS_TAB_SQL})::BIGINT AS n_messages,
+       count_if({HAS_TAB_SQL} AND contains({MESSAGE_SQL}, 'Spark'))::BIGINT AS n_matches
+FROM log_lines WHERE {SELECTED_SQL} GROUP BY host
+"""
+
+LEVEL_COUNTS_SQL = f"""
+SELECT CASE WHEN {HAS_TAB_SQL} THEN split_part(line, {TAB_SQL}, 1) END AS level, count(*)::BIGINT AS n
+FROM log_lines GROUP BY 1
+"""
+
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT ON (log_id) log_id, host, logged_at, received_at, line FROM log_lines"
+
+MESSAGE_SEARCH_COUNTS_SQL = f"""
+SELECT count(*)::BIGINT AS n_selected,
+       count_if(NOT {HAS_TAB_SQL})::BIGINT AS n_quarantined,
+       count_if({HAS_TAB_SQL})::BIGINT AS n_messages,
+       count_if({HAS_TAB_SQL} AND contains({MESSAGE_SQL}, 'Spark'))::BIGINT AS n_matches
+FROM log_lines WHERE {SELECTED_SQL}
+"""
