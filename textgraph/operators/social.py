@@ -45,6 +45,17 @@ def neighbour_share(edges: DataFrame, flagged: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("flagged") / F.col("degree"))
 
 
+def weighted_neighbour_share(pairs: DataFrame, flagged: DataFrame) -> DataFrame:
+    """``neighbour_share`` over pre-counted edges ``src, dst, n`` (n lines per pair)."""
+    marks = flagged.select(F.col("name").alias("_flagged_name")).withColumn("_is_flagged", F.lit(1))
+    joined = pairs.join(marks, pairs["dst"] == marks["_flagged_name"], "left")
+    counted = joined.groupBy(F.col("src").alias("id")).agg(
+        F.sum("n").cast("bigint").alias("degree"),
+        F.coalesce(F.sum(F.when(F.col("_is_flagged").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("flagged"),
+    )
+    return counted.withColumn("share", F.col("flagged") / F.col("degree"))
+
+
 def at_risk(shares: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``id`` of every source whose share is strictly above ``threshold``."""
     return shares.where(F.col("share") > F.lit(threshold)).select("id")
