@@ -34,7 +34,9 @@ def python_float_text(value: Column | str) -> Column:
     plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     mantissa = F.when(fraction == "", lead).otherwise(F.concat(lead, F.lit("."), fraction))
     exp_sign = F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+"))
-    scientific = F.concat(sign, mantissa, F.lit("e"), exp_sign, F.lpad(F.abs(exponent).cast("string"), 2, "0"))
+    exp_digits = F.abs(exponent).cast("string")
+    exp_digits = F.when(F.length(exp_digits) < 2, F.concat(F.lit("0"), exp_digits)).otherwise(exp_digits)
+    scientific = F.concat(sign, mantissa, F.lit("e"), exp_sign, exp_digits)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(value), F.lit("nan"))
