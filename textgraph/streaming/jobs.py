@@ -9,8 +9,8 @@ merge each epoch into a snapshot table that ignores an epoch it already holds.
 
 Counting jobs aggregate each micro-batch first and add the per-key totals to the
 stored table, so no per-key state is kept in the state store and late rows are
-simply counted where they belong. Only the jobs that must forget (the late-row drop
-and the duplicate filter) keep watermarked state.
+simply counted where they belong. The late-row drop keeps its watermark in a table of
+its own; only the duplicate filter keeps watermarked state in the state store.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from textgraph.operators import logs, social, words
 from textgraph.operators.sampling import hit_rate, in_unit_circle
 from textgraph.sources import parsers
 from textgraph.sources.store import SnapshotTable
-from textgraph.streaming.sinks import UpsertSink, add_values, replace_all, replace_rows
+from textgraph.streaming.sinks import UpsertSink, add_values, replace_all
 
 
 def as_instant(column: str):
@@ -118,32 +118,59 @@ def start_log_window_counts(
 
 
 def start_late_log_drop(
-    log_lines: DataFrame, table_path: str, checkpoint: str, lateness: str = "1 hour", available_now: bool = False
+    log_lines: DataFrame, folder: str, checkpoint: str, lateness_hours: int = 1, available_now: bool = False
 ) -> StreamingQuery:
-    """Hourly per-level counts that drop rows more than ``lateness`` behind the watermark.
-
-    The watermark trails the largest ``logged_at`` of earlier batches; a window's
-    state is dropped once the watermark passes its end, so the state stays bounded.
-    Updated windows are written after every batch (open windows included).
+    """Hourly per-level counts that drop rows more than ``lateness_hours`` behind the watermark.
+
+    The watermark trails the largest ``logged_at`` of the earlier batches. It is kept
+    in a one-row table beside the counts, so each micro-batch is filtered against
+    the watermark of the batches before it, exactly, and the counts need no state
+    store. Tables under ``folder``: ``counts`` (every window seen, open ones
+    included), ``closed`` (each window once, when the watermark passes its end, with
+    its final count) and ``watermark``.
     """
-    table = SnapshotTable(log_lines.sparkSession, table_path)
-    counted = (
-        log_lines.where(F.col("logged_at").isNotNull())
-        .withColumn("_event_time", as_instant("logged_at"))
-        .withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", "1 hour"), leading_field(F.col("line")).alias("level"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "level", "n")
-    )
-    sink = UpsertSink(table, lambda batch: batch, replace_rows(["window_start", "level"]))
-    writer = (
-        counted.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .queryName("late_log_drop")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    spark = log_lines.sparkSession
+    counts = SnapshotTable(spark, f"{folder}/counts")
+    closed = SnapshotTable(spark, f"{folder}/closed")
+    marks = SnapshotTable(spark, f"{folder}/watermark")
+    lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+
+    def fold(batch: DataFrame, epoch_id: int) -> None:
+        batch_id = f"epoch-{epoch_id}"
+        dated = batch.where(F.col("logged_at").isNotNull())
+        seen = marks.read() if marks.version() is not None else None
+        if not counts.has_batch(batch_id):
+            kept = dated
+            if seen is not None:
+                kept = dated.crossJoin(F.broadcast(seen)).where(
+                    F.col("max_seen").isNull() | (F.col("logged_at") >= F.col("max_seen") - lateness)
+                ).drop("max_seen")
+            counts.upsert(hourly_level_counts(kept), batch_id, add_values(["window_start", "level"], ["n"]))
+        if marks.has_batch(batch_id):
+            return
+        newest = dated.agg(F.max("logged_at").alias("max_seen"))
+        if seen is not None:
+            newest = newest.unionByName(seen).agg(F.max("max_seen").alias("max_seen"))
+        watermark = newest.select((F.col("max_seen") - lateness).alias("_watermark"))
+        final = (
+            counts.read()
+            .crossJoin(F.broadcast(watermark))
+            .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_watermark"))
+            .drop("_watermark")
+        )
+        closed.upsert(final, batch_id, insert_new_windows)
+        marks.upsert(newest, batch_id, replace_all)
+
+    return _start(log_lines.select("logged_at", "line"), fold, checkpoint, "late_log_drop", available_now)
+
+
+def insert_new_windows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep windows already closed; add the newly closed ones."""
+    keys = ["window_start", "level"]
+    fresh = batch.join(stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]),
+                       F.col("window_start").eqNullSafe(F.col("_s_window_start"))
+                       & F.col("level").eqNullSafe(F.col("_s_level")), "left_anti")
+    return stored.unionByName(fresh)
 
 
 def start_log_dedup(
