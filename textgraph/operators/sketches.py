@@ -15,7 +15,6 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,27 +26,38 @@ def capacity_for(error: float) -> int:
     return math.ceil(1.0 / error)
 
 
-def _summarize(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    import pandas as pd
+def misra_gries(capacity: int):
+    """The per-partition summarizer for ``mapInArrow``.
 
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        counted = pc.value_counts(batch.column(0))
-        fresh = pd.Series(
-            counted.field("counts").to_numpy(zero_copy_only=False),
-            index=counted.field("values").to_pandas(),
-            dtype="int64",
+    Built as a closure so that it travels to the Python workers by value and they
+    need nothing from this package installed.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            counted = pc.value_counts(batch.column(0))
+            fresh = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False),
+                index=counted.field("values").to_pandas(),
+                dtype="int64",
+            )
+            summary = summary.add(fresh, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(summary.index.tolist(), pa.string()), pa.array(summary.to_numpy(), pa.int64())],
+            names=["item", "n"],
         )
-        summary = summary.add(fresh, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(summary.index.tolist(), pa.string()), pa.array(summary.to_numpy(), pa.int64())],
-        names=["item", "n"],
-    )
+
+    return summarize
 
 
 def frequent_items(items: DataFrame, column: str, error: float = 0.0005) -> DataFrame:
@@ -58,7 +68,7 @@ def frequent_items(items: DataFrame, column: str, error: float = 0.0005) -> Data
     """
     capacity = capacity_for(error)
     values = items.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    summaries = values.mapInArrow(lambda it: _summarize(it, capacity), "item string, n long")
+    summaries = values.mapInArrow(misra_gries(capacity), "item string, n long")
     return summaries.groupBy("item").agg(F.sum("n").alias("n_est"))
 
 
