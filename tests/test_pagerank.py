@@ -79,6 +79,19 @@ def test_matches_brute_force_on_odd_graph(spark, teleport):
         assert math.isclose(got[node], want[node], rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("teleport", [False, True])
+def test_hot_sources_take_the_broadcast_path_with_the_same_result(spark, teleport):
+    rows = link_rows(spark, ODD_GRAPH)
+    if teleport:
+        got = ranks(pr.teleport_pagerank(rows, 10, hot_degree=1))
+    else:
+        got = ranks(pr.pagerank(rows, 10, hot_degree=1))
+    want = brute_force(ODD_GRAPH, 10, teleport)
+    assert got.keys() == want.keys()
+    for node in want:
+        assert math.isclose(got[node], want[node], rel_tol=1e-9)
+
+
 def test_teleport_with_beta_one_equals_plain_on_sources(spark):
     rows = link_rows(spark, ODD_GRAPH)
     plain = ranks(pr.pagerank(rows, 10))
