@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textgraph.session import cut_lineage
+
 # monotonically_increasing_id() puts the partition index in the upper 31 bits and the
 # record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -24,7 +26,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "place") -
     Nothing larger than one range partition is held by a task.
     """
     tag = "_position_tag"
-    tagged = df.orderBy(*order).withColumn(tag, F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = cut_lineage(df.orderBy(*order).withColumn(tag, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(tag), _RECORD_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings these jobs are designed for. Adaptive execution turns small shuffled join
 # sides into broadcasts after measuring them, splits skewed join partitions and
@@ -69,6 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    The result survives the loss of executors and starts a fresh, short lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for data one run writes."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -105,6 +114,7 @@ def default_parallelism(spark: SparkSession) -> int:
 __all__ = [
     "RECOMMENDED_CONF",
     "checkpoint_root",
+    "cut_lineage",
     "default_parallelism",
     "list_children",
     "local_session",
