@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import split_fields, strip_whitespace
+from textgraph.sources.tables import read_numbered_lines
 
 # A decimal number with optional sign, fraction and exponent, e.g. -1, 0.25, 1.234e-03.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -139,3 +140,23 @@ def parse_matrix_entries(lines: DataFrame, id_col: str = "line_id", line_col: st
         value_text.cast("double").alias("value"),
     )
     return Parsed(rows, _quarantine(lines, ~valid, n, id_col, line_col))
+
+
+def read_edges(spark: SparkSession, path: str) -> Parsed:
+    """Friendship edges from ``person friend`` text files."""
+    return parse_friend_edges(read_numbered_lines(spark, path))
+
+
+def read_incidents(spark: SparkSession, path: str) -> Parsed:
+    """Incident records from ``name M/d/yyyy city accomplices [offence]`` text files."""
+    return parse_incidents(read_numbered_lines(spark, path))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """One adjacency row per source from ``page target ...`` text files."""
+    return adjacency_lists(parse_link_lines(read_numbered_lines(spark, path)))
+
+
+def read_matrix_entries(spark: SparkSession, path: str) -> Parsed:
+    """Validated matrix entries from ``tag i j value`` text files."""
+    return parse_matrix_entries(read_numbered_lines(spark, path))

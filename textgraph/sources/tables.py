@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgraph.functions.text import strip_whitespace
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a folder of tables."""
@@ -19,12 +21,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_file: bool = False, strip: bool = False) -> DataFrame:
     """One row per line of the text files at ``path`` (column ``line``); blank lines are kept.
 
-    With ``with_file`` a ``file`` column names the file each line came from.
+    With ``with_file`` a ``file`` column names the file each line came from. With
+    ``strip`` each line loses its surrounding whitespace as ``str.strip()`` removes
+    it; Spark's text reader already drops a byte-order mark that opens a file.
     """
     df = spark.read.text(path).withColumnRenamed("value", "line")
+    if strip:
+        df = df.withColumn("line", strip_whitespace(F.col("line")))
     if with_file:
         df = df.withColumn("file", F.input_file_name())
     return df
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, line`` for the text files at ``path``.
+
+    The id is unique and follows file splits and line order, so quarantined lines
+    can be traced; it is not a line number within a file.
+    """
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_id"), "line")
