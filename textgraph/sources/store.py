@@ -18,7 +18,6 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textgraph.session import list_children, path_exists
 
@@ -29,6 +28,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._ids: set[str] = set()
+        self._ids_version: int | None = None
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
@@ -57,7 +58,14 @@ class SnapshotTable:
         return self.spark.read.parquet(f"{self._snapshot_path(version)}/batches")
 
     def has_batch(self, batch_id: str) -> bool:
-        return bool(self.merged_batches().where(F.col("batch_id") == batch_id).limit(1).count())
+        version = self.version()
+        if version is None:
+            return False
+        if self._ids_version != version:
+            # One row per merged batch: small enough to hold on the driver.
+            self._ids = {row[0] for row in self.merged_batches().collect()}
+            self._ids_version = version
+        return batch_id in self._ids
 
     def _commit(self, data: DataFrame, batch_ids: DataFrame, version: int) -> None:
         target = self._snapshot_path(version)

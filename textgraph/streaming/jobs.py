@@ -244,11 +244,18 @@ def start_at_risk(
     """Keep the at-risk list current while friendship and incident lines both stream in.
 
     Both streams are tagged and unioned into one query, so one writer owns the
-    tables under ``folder``: ``edges`` (src, dst, n), ``flagged`` (name) and ``at_risk``
-    (id). Each micro-batch adds its edges and names, then recomputes the list, since a
-    new incident can change the share of people whose edges arrived long ago.
+    tables under ``folder``: ``shares`` (id, degree, flagged), ``edges`` (src, dst, n),
+    ``flagged`` (name) and ``at_risk`` (id).
+
+    Each micro-batch updates the shares incrementally: its own edges add to their
+    source's degree (and to its flagged count when the target is flagged by now),
+    and stored edges whose target the batch flags for the first time add to their
+    source's flagged count. Only those stored edges are read, never the whole
+    edge table's aggregate. The shares are merged first and the edges and names
+    after, so a replayed batch always sees the tables as they were before it.
     """
     spark = friend_lines.sparkSession
+    shares = SnapshotTable(spark, f"{folder}/shares")
     edges = SnapshotTable(spark, f"{folder}/edges")
     flagged = SnapshotTable(spark, f"{folder}/flagged")
     risky = SnapshotTable(spark, f"{folder}/at_risk")
@@ -265,14 +272,28 @@ def start_at_risk(
             pairs = parsers.parse_friend_edges(batch.where(F.col("kind") == "friend")).rows
             pair_counts = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
             names = social.flagged_people(parsers.parse_incidents(batch.where(F.col("kind") == "incident")).rows)
+            stored_edges = edges.read() if edges.version() is not None else empty_edges
+            stored_names = flagged.read() if flagged.version() is not None else empty_names
+            if not shares.has_batch(batch_id):
+                new_names = names.join(stored_names, "name", "left_anti")
+                known = stored_names.unionByName(new_names)
+                from_new_edges = social.weighted_neighbour_share(pair_counts, known).select("id", "degree", "flagged")
+                newly_flagged = stored_edges.join(
+                    new_names.withColumnRenamed("name", "dst"), "dst", "left_semi"
+                ).groupBy(F.col("src").alias("id")).agg(
+                    F.lit(0).cast("bigint").alias("degree"), F.sum("n").cast("bigint").alias("flagged")
+                )
+                delta = from_new_edges.unionByName(newly_flagged).groupBy("id").agg(
+                    F.sum("degree").alias("degree"), F.sum("flagged").alias("flagged")
+                )
+                shares.upsert(delta, batch_id, add_values(["id"], ["degree", "flagged"]))
             edges.upsert(pair_counts, batch_id, add_values(["src", "dst"], ["n"]))
             flagged.upsert(names, batch_id, social.insert_new_names)
         finally:
             batch.unpersist()
-        stored_edges = edges.read() if edges.version() is not None else empty_edges
-        stored_names = flagged.read() if flagged.version() is not None else empty_names
-        shares = social.weighted_neighbour_share(stored_edges, stored_names)
-        risky.upsert(social.at_risk(shares, threshold), batch_id, replace_all)
+        current = shares.read().where(F.col("degree") > 0)
+        risky.upsert(social.at_risk(current.withColumn("share", F.col("flagged") / F.col("degree")), threshold),
+                     batch_id, replace_all)
 
     return _start(tagged, fold, checkpoint, "at_risk", available_now)
 
