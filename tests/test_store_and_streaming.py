@@ -89,3 +89,31 @@ def test_stream_dedup_and_late_drop(spark, workdir):
     assert got == {("2026-03-01 10:00:00", "INFO"): 2, ("2026-03-01 13:00:00", "WARN"): 1}
     closed = {(str(r["window_start"]), r["level"]): r["n"] for r in SnapshotTable(spark, f"{workdir}/windows/closed").read().collect()}
     assert closed == {("2026-03-01 10:00:00", "INFO"): 2}
+
+
+def test_stream_at_risk_counts_edges_flagged_after_they_arrived(spark, workdir):
+    schema = "line_id long, line string"
+    friends, incidents = f"{workdir}/friends", f"{workdir}/incidents"
+    # Made-up names: a's friends arrive first, their incident records later.
+    _drop_file(spark, spark.createDataFrame([(0, "a b"), (1, "a c"), (2, "d b")], schema), friends, 0)
+    _drop_file(spark, spark.createDataFrame([(0, "x 1/1/2000 Town NULL")], schema), incidents, 0)
+    friend_stream, incident_stream = file_stream(spark, friends, schema), file_stream(spark, incidents, schema)
+
+    def run():
+        jobs.start_at_risk(
+            friend_stream, incident_stream, f"{workdir}/tables", f"{workdir}/ckpt", available_now=True
+        ).awaitTermination()
+
+    def at_risk():
+        return sorted(r["id"] for r in SnapshotTable(spark, f"{workdir}/tables/at_risk").read().collect())
+
+    run()
+    assert at_risk() == []
+    _drop_file(spark, spark.createDataFrame([(1, "b 2/2/2001 Town c theft")], schema), incidents, 1)
+    run()
+    assert at_risk() == ["a", "d"]
+    _drop_file(spark, spark.createDataFrame([(3, "a e"), (4, "a f")], schema), friends, 1)
+    run()
+    assert at_risk() == ["d"]
+    shares = {r["id"]: (r["degree"], r["flagged"]) for r in SnapshotTable(spark, f"{workdir}/tables/shares").read().collect()}
+    assert shares == {"a": (4, 2), "d": (1, 1)}
