@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textgraph.functions.ordering import top_k, top_k_per_group, with_position
-from textgraph.functions.text import drop_byte_order_mark, split_words, strip_whitespace, word_occurrences
+from textgraph.functions.text import drop_byte_order_mark, split_words, strip_whitespace
 
 
 def by_count_desc() -> tuple:
@@ -82,12 +82,18 @@ def vocabulary_size(lines: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def vocabulary_size_per_group(lines: DataFrame, group: str, text_col: str = "text") -> DataFrame:
-    """Per group: ``n_lines``, ``n_words`` distinct words, ``n_tokens`` occurrences."""
-    per_line = lines.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(word_occurrences(text_col)).alias("n_tokens")
+    """Per group: ``n_lines``, ``n_words`` distinct words, ``n_tokens`` occurrences.
+
+    One pass over the lines: every line has exactly one word at position 0, so the
+    lines are counted among the word occurrences and no second scan is needed.
+    """
+    exploded = lines.select(group, F.posexplode(split_words(text_col)).alias("pos", "word"))
+    per_word = exploded.groupBy(group, "word").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pos") == 0).alias("starts")
+    )
+    return per_word.groupBy(group).agg(
+        F.sum("starts").alias("n_lines"), F.count(F.lit(1)).alias("n_words"), F.sum("n").alias("n_tokens")
     )
-    distinct = word_count(lines, text_col, [group]).groupBy(group).agg(F.count(F.lit(1)).alias("n_words"))
-    return per_line.join(distinct, group).select(group, "n_lines", "n_words", "n_tokens")
 
 
 def approx_vocabulary_size(lines: DataFrame, text_col: str = "text", rsd: float = 0.01) -> DataFrame:
