@@ -100,7 +100,7 @@ def merge_word_counts(spark: SparkSession, tables_dir: str, store_path: str | No
     return table.read()
 
 
-# -- reference SQL -----------------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------------------
 
 WORD_COUNT_SQL = count_words_sql(BOOK_WORDS_SQL)
 

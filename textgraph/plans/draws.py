@@ -32,7 +32,7 @@ def sampled_hit_rate(spark: SparkSession, tables_dir: str, fraction: float = 0.1
     return scaled_sampled_hit_rate(_draws(spark, tables_dir), in_unit_circle(), fraction, SCALE, seed)
 
 
-# -- reference SQL -----------------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------------------
 
 UNIT_CIRCLE_HIT_RATE_SQL = """
 SELECT n, hits, CASE WHEN n > 0 THEN 4.0::DOUBLE * hits / n END AS estimate FROM (

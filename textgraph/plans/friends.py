@@ -110,7 +110,7 @@ def upsert_flagged_people(spark: SparkSession, tables_dir: str, store_path: str
     return table.read()
 
 
-# -- reference SQL -----------------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------------------
 
 _FRIEND_FIELDS_SQL = "SELECT line_id, line, string_split(line, ' ') AS p FROM friend_lines"
 _VALID_FRIEND_SQL = "coalesce(len(p) = 2 AND p[1] <> '' AND p[2] <> '', false)"

@@ -55,7 +55,7 @@ def log_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.distinct_records(_logs(spark, tables_dir))
 
 
-# -- reference SQL -----------------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------------------
 
 SELECTED_SQL = "starts_with(line, 'I')"
 HAS_TAB_SQL = f"strpos(line, {TAB_SQL}) > 0"

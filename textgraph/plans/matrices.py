@@ -46,7 +46,7 @@ def matrix_duplicate_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.duplicate_cells(_entries(spark, tables_dir).rows)
 
 
-# -- reference SQL -----------------------------------------------------------------------
+# -- expected-result SQL -----------------------------------------------------------------------
 
 CHECKED_MATRIX_LINES_SQL = f"""
 SELECT line_id, line, f, len(f) AS n_fields,

@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the query tests compare with.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that the query tests compare with.
 
-The reference SQL states what a query returns in plain SQL over the stored tables,
+The expected-result SQL states what a query returns in plain SQL over the stored tables,
 registered as views under their table names.
 """
 
