@@ -93,6 +93,18 @@ def friend_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.pagerank(link_rows, rounds=10)
 
 
+def friend_graph_teleport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten teleport PageRank rounds over the directed friendship graph.
+
+    Everyone who lists friends and is listed by someone gets the uniform teleport
+    share on top of the link share; people nobody lists as a friend, and people who
+    list nobody, drop out.
+    """
+    edges = _friends(spark, tables_dir).rows
+    link_rows = edges.select("src", F.array("dst").alias("targets"))
+    return pr.teleport_pagerank(link_rows, rounds=10)
+
+
 def upsert_flagged_people(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Add the people of newly arrived records to a stored set of flagged people.
 
@@ -177,3 +189,7 @@ FROM ({FLAGGED_PEOPLE_SQL}) AS a
 """
 
 FRIEND_GRAPH_PAGERANK_SQL = ranks_sql(f"SELECT src, [dst] AS targets FROM ({FRIEND_EDGES_SQL})")
+
+FRIEND_GRAPH_TELEPORT_PAGERANK_SQL = ranks_sql(
+    f"SELECT src, [dst] AS targets FROM ({FRIEND_EDGES_SQL})", teleport=True
+)
