@@ -123,3 +123,11 @@ def test_word_count_plan_stays_in_the_jvm(spark):
     plan = words.top_words(words.word_count(lines_df(spark, LINES)), 3)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "TakeOrderedAndProject" in words.word_count(lines_df(spark, LINES)).orderBy(F.desc("n")).limit(3)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frequent_words_split_text_like_spark(spark):
+    # Made-up lines with doubled, leading and trailing spaces and an empty line.
+    texts = ["a  b ", "", " a", "b b a"] * 50
+    df = lines_df(spark, texts).repartition(3)
+    estimates = {r["item"]: r["n_est"] for r in sketches.frequent_words(df, "text", error=0.001).collect()}
+    assert estimates == dict(Counter(w for t in texts for w in t.split(" ")))

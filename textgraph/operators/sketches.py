@@ -26,9 +26,12 @@ def capacity_for(error: float) -> int:
     return math.ceil(1.0 / error)
 
 
-def misra_gries(capacity: int):
+def misra_gries(capacity: int, separator: str | None = None):
     """The per-partition summarizer for ``mapInArrow``.
 
+    With ``separator`` the input column holds text, and each batch is split into
+    words in Arrow (pieces between single separators, empty pieces kept) before
+    counting, so lines rather than single words cross from the JVM to Python.
     Built as a closure so that it travels to the Python workers by value and they
     need nothing from this package installed.
     """
@@ -42,7 +45,10 @@ def misra_gries(capacity: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            counted = pc.value_counts(batch.column(0))
+            items = batch.column(0)
+            if separator is not None:
+                items = pc.list_flatten(pc.split_pattern(items, separator))
+            counted = pc.value_counts(items)
             fresh = pd.Series(
                 counted.field("counts").to_numpy(zero_copy_only=False),
                 index=counted.field("values").to_pandas(),
@@ -72,6 +78,17 @@ def frequent_items(items: DataFrame, column: str, error: float = 0.0005) -> Data
     return summaries.groupBy("item").agg(F.sum("n").alias("n_est"))
 
 
+def frequent_words(lines: DataFrame, text_col: str, error: float = 0.0005, separator: str = " ") -> DataFrame:
+    """``item, n_est`` for the words of a text column, split inside the summarizer.
+
+    Same guarantee as ``frequent_items`` over the words.
+    """
+    capacity = capacity_for(error)
+    texts = lines.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    summaries = texts.mapInArrow(misra_gries(capacity, separator), "item string, n long")
+    return summaries.groupBy("item").agg(F.sum("n").alias("n_est"))
+
+
 def approx_top_items(items: DataFrame, column: str, k: int, error: float = 0.0005) -> DataFrame:
     """``place, item, n_est``: the k items with the highest estimated counts."""
     estimates = frequent_items(items, column, error)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgraph.functions.ordering import top_k
 from textgraph.operators import sketches, words
 from textgraph.plans.sql_common import BOOK_WORDS_SQL, STRIPPED_TEXT_SQL, WHITESPACE_SQL, count_words_sql, top_k_sql
 from textgraph.session import scratch_path
@@ -79,8 +80,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Approximate k most frequent words from bounded per-task summaries."""
-    tokens = words.tokens(_lines(spark, tables_dir))
-    top = sketches.approx_top_items(tokens, "word", k, error=0.0005)
+    estimates = sketches.frequent_words(_lines(spark, tables_dir), "text", error=0.0005)
+    top = top_k(estimates, k, (F.col("n_est").desc(), F.col("item").asc()))
     return top.select("place", F.col("item").alias("word"), "n_est")
 
 
