@@ -5,6 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from textgraph.functions.ordering import top_k, with_position
 from textgraph.operators import links
 from textgraph.operators import pagerank as pr
 from textgraph.sources.parsers import adjacency_lists, parse_link_lines
@@ -185,3 +188,23 @@ def test_rank_lines_and_refusal_to_overwrite(spark, workdir):
     write_rank_lines(df, f"{workdir}/out")
     with pytest.raises(Exception):
         write_rank_lines(df, f"{workdir}/out")
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), max_size=12))
+def test_ranks_sum_to_node_count_when_every_node_links_and_is_linked(spark, extra):
+    nodes = 6
+    targets = {i: [str((i + 1) % nodes)] for i in range(nodes)}
+    for src, dst in extra:
+        targets[src].append(str(dst))
+    lines = [" ".join([str(i)] + targets[i]) for i in range(nodes)]
+    total = sum(ranks(pr.pagerank(link_rows(spark, lines), 3)).values())
+    assert math.isclose(total, nodes, rel_tol=1e-9)
+
+
+def test_top_k_is_a_prefix_of_the_full_order(spark):
+    df = spark.createDataFrame([(f"p{i % 7}", float(i % 5)) for i in range(40)], "id string, rank double").distinct()
+    order = (F.col("rank").desc(), F.col("id").asc())
+    head = [r["id"] for r in top_k(df, 5, order).orderBy("place").collect()]
+    full = [r["id"] for r in with_position(df, order).orderBy("place").collect()]
+    assert head == full[:5]

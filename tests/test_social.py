@@ -1,5 +1,8 @@
 import datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from textgraph.operators import social
 from textgraph.sources.parsers import parse_friend_edges, parse_incidents
 
@@ -65,3 +68,17 @@ def test_incident_counts(spark):
     assert got["b"] == (2, 2) and got["x"] == (1, 0)
     bad = sorted(r["date_text"] for r in social.bad_dates(incidents).collect())
     assert bad == ["13/5/2010", "2/30/2011", "2010-05-13"]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("abcdef"), st.sampled_from("abcdef")), min_size=1, max_size=15),
+    st.lists(st.sampled_from("abcdefz"), max_size=4),
+)
+def test_shares_lie_between_zero_and_one(spark, pairs, names):
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    flagged = spark.createDataFrame([(n,) for n in set(names)], "name string")
+    rows = social.neighbour_share(edges, flagged).collect()
+    assert {r["id"] for r in rows} == {s for s, _ in pairs}
+    for r in rows:
+        assert 0.0 <= r["share"] <= 1.0 and r["flagged"] <= r["degree"]
