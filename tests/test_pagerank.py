@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from textgraph.functions.ordering import top_k, with_position
