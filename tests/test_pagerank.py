@@ -84,6 +84,7 @@ def test_matches_brute_force_on_odd_graph(spark, teleport):
 @pytest.mark.parametrize("teleport", [False, True])
 def test_hot_sources_take_the_broadcast_path_with_the_same_result(spark, teleport):
     rows = link_rows(spark, ODD_GRAPH)
+    assert pr.rank_graph(rows, hot_degree=1).n_hot >= 1
     if teleport:
         got = ranks(pr.teleport_pagerank(rows, 10, hot_degree=1))
     else:
