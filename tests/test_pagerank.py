@@ -10,7 +10,9 @@ from textgraph.functions.ordering import top_k, with_position
 from textgraph.operators import links
 from textgraph.operators import pagerank as pr
 from textgraph.sources.parsers import adjacency_lists, parse_link_lines
+from textgraph.plans.jobs import run_pagerank
 from textgraph.sources.rank_text import format_rank_lines, python_float_text, write_rank_lines
+from textgraph.sources.tables import read_lines
 
 GRAPH = ["1 2", "2 3", "3 2 4", "4"]
 
@@ -208,3 +210,20 @@ def test_top_k_is_a_prefix_of_the_full_order(spark):
     head = [r["id"] for r in top_k(df, 5, order).orderBy("place").collect()]
     full = [r["id"] for r in with_position(df, order).orderBy("place").collect()]
     assert head == full[:5]
+
+
+def test_pagerank_job_resumes_and_refuses_an_existing_output(spark, workdir):
+    table = f"{workdir}/links.parquet"
+    spark.createDataFrame(list(enumerate(ODD_GRAPH)), "line_id long, line string").write.parquet(table)
+    rounds_folder = f"{workdir}/rounds"
+    # A first run that stopped after four rounds left its finished rounds behind.
+    pr.pagerank(parse_link_lines(spark.read.parquet(table)), 4, store=pr.FolderRounds(spark, rounds_folder))
+    ranks_out = run_pagerank(spark, table, f"{workdir}/out", work_path=rounds_folder)
+    want = brute_force(ODD_GRAPH, 10)
+    got = ranks(ranks_out)
+    assert got.keys() == want.keys()
+    for node in want:
+        assert math.isclose(got[node], want[node], rel_tol=1e-9)
+    assert len(read_lines(spark, f"{workdir}/out").collect()) == len(want)
+    with pytest.raises(FileExistsError):
+        run_pagerank(spark, table, f"{workdir}/out", work_path=rounds_folder)
