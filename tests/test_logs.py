@@ -3,6 +3,7 @@ from pyspark.errors import PySparkException
 
 from textgraph.operators import logs
 
+# Made-up log lines for the tests.
 LINES = ["INFO\tdisk full\tn7", "INFO\tok\tdisk", "WARN\tdisk slow", "Idle\tDisk idle", "no tab", "info\tdisk lower", "It has no tab", ""]
 
 

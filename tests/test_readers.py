@@ -26,6 +26,7 @@ def test_read_lines_keeps_blank_lines_and_strips_on_request(spark, workdir):
 
 
 def test_text_readers_parse_and_quarantine(spark, workdir):
+    # Made-up friendship, incident, link and matrix lines.
     edges = read_edges(spark, write_text(f"{workdir}/friends", "f.txt", ["a b", "a", "b a"]))
     assert sorted((r["src"], r["dst"]) for r in edges.rows.collect()) == [("a", "b"), ("b", "a")]
     assert [r["line"] for r in edges.quarantine.collect()] == ["a"]

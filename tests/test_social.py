@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from textgraph.operators import social
 from textgraph.sources.parsers import parse_friend_edges, parse_incidents
 
+# Made-up friendship and incident lines for the tests.
 EDGES = ["a b", "a c", "a d", "b a", "b c", "e c", "e c", "e d", "f d", "g", "h  i", "j k "]
 INCIDENTS = ["b 1/2/2003 Town c,z theft", "b 3/4/2005 Town NULL", "x 2/30/2011 Town null", "y 13/5/2010 Town , arson",
              "z 2010-05-13 Town NULL", "too short", "w 02/29/2012 Big City q"]
