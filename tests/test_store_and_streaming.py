@@ -117,3 +117,16 @@ def test_stream_at_risk_counts_edges_flagged_after_they_arrived(spark, workdir):
     assert at_risk() == ["d"]
     shares = {r["id"]: (r["degree"], r["flagged"]) for r in SnapshotTable(spark, f"{workdir}/tables/shares").read().collect()}
     assert shares == {"a": (4, 2), "d": (1, 1)}
+
+
+def test_snapshot_table_keeps_only_recent_snapshots_it_wrote(spark, workdir):
+    table = SnapshotTable(spark, f"{workdir}/counts", keep=2)
+    for i in range(5):
+        batch = spark.createDataFrame([("a", 1)], "word string, n long")
+        table.upsert(batch, f"b{i}", words.add_counts)
+    assert sorted(os.listdir(f"{workdir}/counts")) == ["v00000004", "v00000005"]
+    assert table.read().first()["n"] == 5
+    # A new table object (another run) never removes what the first one wrote.
+    other = SnapshotTable(spark, f"{workdir}/counts", keep=1)
+    other.upsert(spark.createDataFrame([("a", 1)], "word string, n long"), "b5", words.add_counts)
+    assert sorted(os.listdir(f"{workdir}/counts")) == ["v00000004", "v00000005", "v00000006"]

@@ -106,6 +106,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder (recursively) through the Hadoop file system of the path.
+
+    Callers pass only paths they created themselves earlier in the same run.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Number of shuffle partitions to use when a caller gives none."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -116,6 +127,7 @@ __all__ = [
     "checkpoint_root",
     "cut_lineage",
     "default_parallelism",
+    "delete_path",
     "list_children",
     "local_session",
     "path_exists",

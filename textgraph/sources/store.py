@@ -10,6 +10,10 @@ last), so a job that stops half-way leaves the previous snapshot current. Mergin
 batch id that the current snapshot already lists does nothing, which makes a retried
 or repeated merge safe. One writer at a time is assumed. With a table format that
 supports MERGE the same upserts are a single statement.
+
+Each merge writes a whole new snapshot. To keep a long-running job from piling them
+up, a table object deletes the snapshots it wrote itself once they are more than
+``keep`` versions behind; snapshots written by earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -19,15 +23,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textgraph.session import list_children, path_exists
+from textgraph.session import delete_path, list_children, path_exists
 
 _SNAPSHOT = re.compile(r"^v(\d{8})$")
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
         self._ids: set[str] = set()
         self._ids_version: int | None = None
 
@@ -69,8 +75,14 @@ class SnapshotTable:
 
     def _commit(self, data: DataFrame, batch_ids: DataFrame, version: int) -> None:
         target = self._snapshot_path(version)
+        self._written.append(version)
         data.write.mode("errorifexists").parquet(f"{target}/data")
         batch_ids.coalesce(1).write.mode("errorifexists").parquet(f"{target}/batches")
+        self._drop_old_own_snapshots()
+
+    def _drop_old_own_snapshots(self) -> None:
+        while len(self._written) > self.keep:
+            delete_path(self.spark, self._snapshot_path(self._written.pop(0)))
 
     def upsert(self, batch: DataFrame, batch_id: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
         """Merge ``batch`` into the table as batch ``batch_id``; returns False if it was merged before.
