@@ -3,9 +3,10 @@
 A set is hashed into a parity sketch: each shingle flips one bit. Bits that differ between
 two sketches come from shingles that only one set has, so sketches of similar sets differ
 in few bits. For sets of a size band that number has an upper limit d. The sketch is cut
-into d + 1 blocks, of which similar sets must agree on one. Sets that share a block are
-compared by a folded sketch, the clusters that remain are verified shingle by shingle,
-and only the links that hold a group together leave a task.
+into d + 1 blocks, of which similar sets must agree on one. Blocks are very wide, so that
+unlike sets agree on empty ones alone, and each is kept as the XOR of codes of its set
+bits. Sets that share a block are compared by a narrow sketch, the clusters that remain are
+verified shingle by shingle, and only the links that hold a group together leave a task.
 """
 
 from __future__ import annotations
@@ -72,6 +73,13 @@ def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits((np.bincount(at.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
 
 
+def _block_codes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` blocks of a parity sketch of 2**64 bits, each as the XOR of its set bits' codes."""
+    codes = np.zeros(count, np.uint64)
+    np.bitwise_xor.at(codes, (shingles % np.uint64(count)).astype(np.int64), mix(shingles))
+    return codes
+
+
 def _describe(size: int, percent: int, lower: bool):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's set: its size, an identity that equal sets share, and its folded sketch."""
@@ -101,7 +109,7 @@ def _blocks(size: int, percent: int, lower: bool):
                 seen.add(name)
                 for band, count in limits.bands(len(s)):
                     salt = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-                    keys.append(mix(_parity(s, 64 * count) + mix(salt + np.uint64(1))))
+                    keys.append(mix(_block_codes(s, count) + mix(salt + np.uint64(1))))
                     owners.append(np.broadcast_to(identity, count))
             if keys:
                 both = (pa.array(np.concatenate(x).view(np.int64)) for x in (keys, owners))
