@@ -14,6 +14,8 @@ import numpy as np
 
 # Words a worker remembers before it starts afresh; bounds its memory.
 WORDS_KEPT = 300_000
+# The tokenizer's own records of an encoding take kilobytes a word.
+ENCODED_AT_ONCE = 5_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -98,10 +100,14 @@ class WordEncoder:
             else:
                 parts.append((word, text, ""))
                 others.update((text, ""))
-        self._learn_stems([stem for stem in stems if stem not in self._stems])
+        new = [stem for stem in stems if stem not in self._stems]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            self._learn_stems(new[at : at + ENCODED_AT_ONCE])
         missing = [text for text in others if text not in self._stems]
-        found = self._encoder.encode_batch_fast(missing, add_special_tokens=False) if missing else []
-        self._stems.update((text, np.array(x.ids, "<u4").tobytes()) for text, x in zip(missing, found, strict=True))
+        for at in range(0, len(missing), ENCODED_AT_ONCE):
+            some = missing[at : at + ENCODED_AT_ONCE]
+            found = self._encoder.encode_batch_fast(some, add_special_tokens=False)
+            self._stems.update((text, np.array(x.ids, "<u4").tobytes()) for text, x in zip(some, found, strict=True))
         self._words.update((word, self._stems[stem] + self._stems[marks]) for word, stem, marks in parts)
 
     def _learn_stems(self, stems: list[str]) -> None:

@@ -2,7 +2,7 @@
 
 Each document's tokens fill whole windows of their own; what is left of it is cut into
 pieces of at most ``piece_tokens``. Pieces of neighbouring documents are gathered until
-they fill about ``BATCH_WINDOWS`` windows and then spread over as few windows as hold
+they fill about ``BATCH_WINDOWS`` windows, or number ``BATCH_PIECES``, and then spread over as few windows as hold
 them, by the Karmarkar-Karp method. A task works on one such batch at a time, so its
 memory is bounded and nothing is shuffled.
 """
@@ -25,6 +25,8 @@ from textgraph.llm.encoders import WordEncoder, read_model, tokenizer_path
 from textgraph.sources.tables import read_table
 
 BATCH_WINDOWS = 256
+# Very short texts would make far more pieces than windows, and differencing keeps a row of windows for each.
+BATCH_PIECES = 4096
 END_OF_TEXT = 1
 PIECE_FIELDS = "start long, length long, token_ids array<int>, doc_tokens long, sequence_id long, offset long"
 
@@ -139,7 +141,7 @@ def _pack(model: bytes, keep: list[str], window: int, piece_tokens: int, end_id:
                     waiting += n
                 if len(full) >= BATCH_WINDOWS:
                     yield flush_full()
-                if waiting >= BATCH_WINDOWS * window:
+                if waiting >= BATCH_WINDOWS * window or len(rest) >= BATCH_PIECES:
                     yield flush_rest()
                     waiting = 0
         if full:
