@@ -28,6 +28,10 @@ from textgraph.sources.tables import read_table
 # Sets of a block, and shingles of a cluster, that one comparison holds. Larger groups are
 # cut into chunks and every two chunks meet in a tile.
 TILE_SETS, TILE_SHINGLES = 4096, 1_000_000
+# Linked sets agree on a third of the blocks or more, give or take a few. From this number
+# of blocks on, the chance that all of those are empty is below that of a hash collision,
+# and empty blocks, the only ones that unlike sets share, are left out.
+MANY_BLOCKS = 64
 _LAST = (1 << 63) - 1
 
 
@@ -108,9 +112,10 @@ def _blocks(size: int, percent: int, lower: bool):
                     continue
                 seen.add(name)
                 for band, count in limits.bands(len(s)):
-                    salt = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-                    keys.append(mix(_block_codes(s, count) + mix(salt + np.uint64(1))))
-                    owners.append(np.broadcast_to(identity, count))
+                    codes, salt = _block_codes(s, count), np.arange(1, count + 1, dtype=np.uint64) + np.uint64(band << 40)
+                    used = codes != 0 if count >= MANY_BLOCKS else slice(None)
+                    keys.append(mix(codes[used] + mix(salt[used])))
+                    owners.append(np.broadcast_to(identity, len(keys[-1])))
             if keys:
                 both = (pa.array(np.concatenate(x).view(np.int64)) for x in (keys, owners))
                 yield pa.RecordBatch.from_arrays(list(both), ["key", "set_id"])
@@ -141,31 +146,52 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBat
 
 
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key and set, those whose key several sets have, with the chunk of TILE_SETS they fall in."""
-    before, place, kept = None, 0, None
-    for batch in batches:
-        keys, sets = (batch.column(k).to_numpy() for k in range(2))
-        if kept is not None:  # the last row of the batch before, whose key may go on
-            keys, sets = np.append(kept[0], keys), np.append(kept[1], sets)
-        if not len(keys):
-            continue
-        new_key = np.concatenate(([kept is None or before != keys[0]], keys[1:] != keys[:-1]))
-        new = new_key | np.concatenate(([True], sets[1:] != sets[:-1]))
-        keys, sets, new_key = keys[new], sets[new], new_key[new]
-        order = np.arange(len(keys))
-        starts = np.maximum.accumulate(np.where(new_key, order, -1))
-        places = np.where(starts < 0, order + place, order - starts)
-        follows = np.concatenate((keys[1:] == keys[:-1], [False]))
-        several = (places > 0) | follows
-        kept, before, place = (keys[-1], sets[-1]), keys[-1], int(places[-1])
-        out = slice(0, len(keys) - 1)
-        yield _chunks(keys[out][several[out]], sets[out][several[out]], places[out][several[out]])
-    if kept is not None and place > 0:
-        yield _chunks(np.array([kept[0]]), np.array([kept[1]]), np.array([place]))
+    """Of rows sorted by key and set, the companies of sets that have a key in common.
 
+    Similar sets share many keys, so a company is named by its members and leaves a task
+    once. One of more than TILE_SETS keeps its key and is cut into numbered chunks.
+    """
+    seen: set[int] = set()
+    keys = sets = np.zeros(0, np.int64)
+    chunks = 0  # of the first key that have gone out already
+
+    def companies(keys: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        lengths = np.diff(np.append(starts, len(keys)))
+        names = mix(np.add.reduceat(mix(sets.view(np.uint64)), starts) + lengths.astype(np.uint64)).view(np.int64)
+        new = np.zeros(len(starts), bool)
+        for k in np.flatnonzero(lengths > 1).tolist():
+            if (name := int(names[k])) not in seen:
+                seen.add(name)
+                new[k] = True
+        if len(seen) > 1_000_000:
+            seen.clear()
+        rows = np.repeat(new, lengths)
+        yield _chunk(np.repeat(names, lengths)[rows], sets[rows], 0)
 
-def _chunks(keys: np.ndarray, sets: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets), pa.array(places // TILE_SETS)], ["key", "set_id", "chunk"])
+    for batch in batches:
+        keys, sets = (np.append(held, batch.column(k).to_numpy()) for k, held in enumerate((keys, sets)))
+        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])))[: len(keys)]
+        keys, sets = keys[new], sets[new]
+        if chunks and len(keys) and keys[0] != keys[-1]:
+            end = int(np.searchsorted(keys != keys[0], True))
+            yield _chunk(keys[:end], sets[:end], chunks)
+            keys, sets, chunks = keys[end:], sets[end:], 0
+        last = int(np.flatnonzero(keys[1:] != keys[:-1])[-1]) + 1 if len(keys) and keys[0] != keys[-1] else 0
+        if last:
+            yield from companies(keys[:last], sets[:last])
+            keys, sets = keys[last:], sets[last:]
+        while len(keys) > TILE_SETS:
+            yield _chunk(keys[:TILE_SETS], sets[:TILE_SETS], chunks)
+            keys, sets, chunks = keys[TILE_SETS:], sets[TILE_SETS:], chunks + 1
+    if chunks:
+        yield _chunk(keys, sets, chunks)
+    elif len(keys):
+        yield from companies(keys, sets)
+
+
+def _chunk(keys: np.ndarray, sets: np.ndarray, chunk: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets), pa.array(np.full(len(keys), chunk))], ["key", "set_id", "chunk"])
 
 
 def _forest(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -183,17 +209,15 @@ def _forest(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> lis
 def _compare_sketches(percent: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between sets of a tile that their sketches do not rule out."""
-        limits, seen = _Limits(percent), set()
+        limits = _Limits(percent)
         for batch in _runs(batches, 2):
             keys, tiles, sets, sizes = (batch.column(k).to_numpy() for k in range(4))
             cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])) + 1
             sketches = batch.column(4).to_pylist()
             found: list[tuple[int, int]] = []
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
-                # Similar sets share many blocks; the same company need not be compared again.
-                if b - a < 2 or (company := hash(sets[a:b].tobytes())) in seen:
+                if b - a < 2:
                     continue
-                seen.add(company)
                 width = min(map(len, sketches[a:b])) // 8
                 folded = np.stack([_fold(np.frombuffer(s, np.uint64), width) for s in sketches[a:b]])
                 n = sizes[a:b]
@@ -203,8 +227,6 @@ def _compare_sketches(percent: int):
                     return later[differ <= limits.differ(n[later] + n[i])]
 
                 found += [(sets[a + i], sets[a + j]) for i, j in _forest(b - a, close)]
-            if len(seen) > 1_000_000:
-                seen.clear()
             if found:
                 yield _pairs(found)
 
@@ -291,7 +313,7 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
 
     blocks = rows.mapInArrow(_blocks(size, percent, lower), "key long, set_id long")
     ordered = blocks.repartition("key").sortWithinPartitions("key", "set_id")
-    shared = cut_lineage(ordered.mapInArrow(_shared, "key long, set_id long, chunk long"))
+    shared = cut_lineage(ordered.mapInArrow(_shared, "key long, set_id long, chunk long").distinct())
     large = cut_lineage(shared.filter("chunk > 0").groupBy("key").agg((F.max("chunk") + 1).alias("chunks")))
     chunked = shared.join(broadcast_if_small(large), "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1).cast("long")))
     tiled = chunked.select("key", _tiles(F.col("chunk"), F.col("chunks")).alias("tile"), "set_id").join(sets, "set_id")
