@@ -136,9 +136,9 @@ class LanguageModel:
         place in the sample, over the bits of naming every character so. Equal counts go
         to the first language by code point.
         """
-        letters, phrases = self.phrases(texts)
-        if not self.languages:
+        if not self.languages or not texts:
             return ["und"] * len(texts), [0.0] * len(texts)
+        letters, phrases = self.phrases(texts)
         best = phrases.argmin(1)
         rate = phrases.min(1) / np.maximum(1, letters)
         known = letters > 0
