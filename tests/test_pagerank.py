@@ -10,6 +10,7 @@ from textgraph.functions.ordering import top_k, with_position
 from textgraph.operators import links
 from textgraph.operators import pagerank as pr
 from textgraph.plans.jobs import run_pagerank
+from textgraph.session import describe_files
 from textgraph.sources.parsers import adjacency_lists, parse_link_lines
 from textgraph.sources.rank_text import format_rank_lines, python_float_text, write_rank_lines
 from textgraph.sources.tables import read_lines
@@ -217,7 +218,8 @@ def test_pagerank_job_resumes_and_refuses_an_existing_output(spark, workdir):
     spark.createDataFrame(list(enumerate(ODD_GRAPH)), "line_id long, line string").write.parquet(table)
     rounds_folder = f"{workdir}/rounds"
     # A first run that stopped after four rounds left its finished rounds behind.
-    pr.pagerank(parse_link_lines(spark.read.parquet(table)), 4, store=pr.FolderRounds(spark, rounds_folder))
+    key = pr.work_folder_name(describe_files(spark, table), 10, False, pr.BETA)
+    pr.pagerank(parse_link_lines(spark.read.parquet(table)), 4, store=pr.FolderRounds(spark, f"{rounds_folder}/{key}"))
     ranks_out = run_pagerank(spark, table, f"{workdir}/out", work_path=rounds_folder)
     want = brute_force(ODD_GRAPH, 10)
     got = ranks(ranks_out)
@@ -227,3 +229,12 @@ def test_pagerank_job_resumes_and_refuses_an_existing_output(spark, workdir):
     assert len(read_lines(spark, f"{workdir}/out").collect()) == len(want)
     with pytest.raises(FileExistsError):
         run_pagerank(spark, table, f"{workdir}/out", work_path=rounds_folder)
+    # Another graph under the same path gets ranks of its own.
+    other = ["a b", "b a c", "c a"]
+    spark.createDataFrame(list(enumerate(other)), "line_id long, line string").write.mode("overwrite").parquet(table)
+    got = ranks(run_pagerank(spark, table, f"{workdir}/other", work_path=rounds_folder))
+    assert got == pytest.approx(brute_force(other, 10), rel=1e-9)
+
+
+def test_teleport_pagerank_of_an_empty_graph(spark):
+    assert pr.teleport_pagerank(link_rows(spark, []), 2).count() == 0

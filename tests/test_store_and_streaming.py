@@ -83,7 +83,14 @@ def test_stream_dedup_and_late_drop(spark, workdir):
     _drop_file(spark, late, inbox, 1)
     stream = file_stream(spark, inbox, schema)
     jobs.start_log_dedup(stream, f"{workdir}/records", f"{workdir}/ckpt-dedup", available_now=True).awaitTermination()
-    assert sorted(r["log_id"] for r in spark.read.parquet(f"{workdir}/records").collect()) == [1, 2, 3]
+    assert sorted(r["log_id"] for r in jobs.read_unique_records(spark, f"{workdir}/records").collect()) == [1, 2, 3]
+    # A record received hours before the newest one is new all the same, and its copy is not.
+    old = rows.where("log_id = 1").withColumn("log_id", F.lit(4).cast("long"))
+    _drop_file(spark, old, inbox, 2)
+    jobs.start_log_dedup(stream, f"{workdir}/records", f"{workdir}/ckpt-dedup", available_now=True).awaitTermination()
+    _drop_file(spark, old, inbox, 3)
+    jobs.start_log_dedup(stream, f"{workdir}/records", f"{workdir}/ckpt-dedup", available_now=True).awaitTermination()
+    assert sorted(r["log_id"] for r in jobs.read_unique_records(spark, f"{workdir}/records").collect()) == [1, 2, 3, 4]
     jobs.start_late_log_drop(stream, f"{workdir}/windows", f"{workdir}/ckpt-late", available_now=True).awaitTermination()
     got = {(str(r["window_start"]), r["level"]): r["n"] for r in SnapshotTable(spark, f"{workdir}/windows/counts").read().collect()}
     assert got == {("2026-03-01 10:00:00", "INFO"): 2, ("2026-03-01 13:00:00", "WARN"): 1}

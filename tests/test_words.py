@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import WHITESPACE
-from textgraph.operators import sketches, words
+from textgraph.operators import words
+from textgraph.plans import books
 
 LINES = ["red fish blue fish", "red  Fish ", "", "\tfish, red"]
 
@@ -89,20 +90,13 @@ def test_counts_sum_to_spaces_plus_lines(spark, texts):
     assert sum(got.values()) == len(texts) + sum(t.count(" ") for t in texts)
 
 
-def test_frequent_items_error_bound_against_exact_counts(spark):
+def test_approx_top_words_of_a_skewed_table(spark, workdir):
     # Zipf-like made-up words: word i occurs about 2000 / (i + 1) times.
-    items = [f"w{i}" for i in range(300) for _ in range(2000 // (i + 1))]
-    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(4)
-    exact = Counter(items)
-    total = len(items)
-    error = 0.01
-    estimates = {r["item"]: r["n_est"] for r in sketches.frequent_items(df, "word", error).collect()}
-    for word, n in exact.items():
-        est = estimates.get(word, 0)
-        assert est <= n
-        assert n - est < error * total
-    top = sketches.approx_top_items(df, "word", 5, error).orderBy("place").collect()
-    assert [r["item"] for r in top] == ["w0", "w1", "w2", "w3", "w4"]
+    lines = [f"w{i}" for i in range(300) for _ in range(2000 // (i + 1))]
+    lines_df(spark, lines).write.parquet(f"{workdir}/book_lines.parquet")
+    top = books.approx_top_words(spark, workdir)
+    assert "Python" not in top._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in top.sort("place").collect()] == [(i + 1, f"w{i}", 2000 // (i + 1)) for i in range(5)]
 
 
 def test_approx_vocabulary_size_is_close(spark):
@@ -123,11 +117,3 @@ def test_word_count_plan_stays_in_the_jvm(spark):
     plan = words.top_words(words.word_count(lines_df(spark, LINES)), 3)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "TakeOrderedAndProject" in words.word_count(lines_df(spark, LINES)).orderBy(F.desc("n")).limit(3)._jdf.queryExecution().executedPlan().toString()
-
-
-def test_frequent_words_split_text_like_spark(spark):
-    # Made-up lines with doubled, leading and trailing spaces and an empty line.
-    texts = ["a  b ", "", " a", "b b a"] * 50
-    df = lines_df(spark, texts).repartition(3)
-    estimates = {r["item"]: r["n_est"] for r in sketches.frequent_words(df, "text", error=0.001).collect()}
-    assert estimates == dict(Counter(w for t in texts for w in t.split(" ")))

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _size(index: str):
+    """One more than the largest index, 0 without entries, and null where that exceeds a BIGINT."""
+    return F.when(F.count(index) == 0, F.lit(0)).otherwise(F.try_add(F.max(index), F.lit(1))).cast("bigint")
+
+
 def _extent(entries: DataFrame):
     return (
-        F.coalesce(F.max("i") + 1, F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.max("j") + 1, F.lit(0)).cast("bigint").alias("n_cols"),
+        _size("i").alias("n_rows"),
+        _size("j").alias("n_cols"),
         F.count_distinct("i").alias("n_stored_rows"),
     )
 

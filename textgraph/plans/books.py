@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.functions.ordering import top_k
-from textgraph.operators import sketches, words
+from textgraph.operators import words
 from textgraph.plans.sql_common import BOOK_WORDS_SQL, STRIPPED_TEXT_SQL, WHITESPACE_SQL, count_words_sql, top_k_sql
 from textgraph.session import scratch_path
 from textgraph.sources.store import SnapshotTable
@@ -79,10 +79,12 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Approximate k most frequent words from bounded per-task summaries."""
-    estimates = sketches.frequent_words(_lines(spark, tables_dir), "text", error=0.0005)
-    top = top_k(estimates, k, (F.col("n_est").desc(), F.col("item").asc()))
-    return top.select("place", F.col("item").alias("word"), "n_est")
+    """Approximate k most frequent words, from sketches that track a bounded number of words."""
+    tokens = words.tokens(_lines(spark, tables_dir))
+    top = tokens.agg(F.expr(f"approx_top_k(word, {k}, 20000)").alias("top")).select(F.explode("top").alias("x"))
+    estimates = top.select(F.col("x.item").alias("item"), F.col("x.count").alias("n_est"))
+    ranked = top_k(estimates, k, (F.col("n_est").desc(), F.col("item").asc()))
+    return ranked.select("place", F.col("item").alias("word"), "n_est")
 
 
 def merge_word_counts(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from textgraph.session import scratch_path
 from textgraph.sources import parsers
 from textgraph.sources.store import SnapshotTable
 from textgraph.plans.links import ranks_sql
-from textgraph.sources.tables import read_table
+from textgraph.sources.tables import read_table, write_quarantine
 
 THRESHOLD = 0.5
 
@@ -29,9 +29,11 @@ def _shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.neighbour_share(_friends(spark, tables_dir).rows, flagged)
 
 
-def parse_friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Directed ``line_id, src, dst`` edges of the lines holding exactly two names."""
-    return _friends(spark, tables_dir).rows
+def parse_friend_edges(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Directed ``line_id, src, dst`` edges of the lines holding exactly two names; the others go to the quarantine."""
+    parsed = _friends(spark, tables_dir)
+    write_quarantine(parsed.quarantine, quarantine_path, "friend-lines")
+    return parsed.rows
 
 
 def quarantine_friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +51,11 @@ def asymmetric_friendships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.one_way_pairs(_friends(spark, tables_dir).rows)
 
 
-def parse_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed incident records of the lines with 4 or 5 fields."""
-    return _incidents(spark, tables_dir).rows.drop("date_text")
+def parse_incidents(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed incident records of the lines with 4 or 5 fields; the others go to the quarantine."""
+    parsed = _incidents(spark, tables_dir)
+    write_quarantine(parsed.quarantine, quarantine_path, "incident-lines")
+    return parsed.rows.drop("date_text")
 
 
 def incident_bad_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from textgraph.operators import logs, matrix, social, words
 from textgraph.operators import pagerank as pr
 from textgraph.functions.text import strip_whitespace
 from textgraph.operators.sampling import hit_rate, in_unit_circle
-from textgraph.session import path_exists, scratch_path, stable_path
+from textgraph.session import describe_files, path_exists, scratch_path, stable_path
 from textgraph.sources import parsers, rank_text
 from textgraph.sources.tables import table_path
 
@@ -158,13 +158,13 @@ def run_pagerank(
 
     Refuses to start when ``output_path`` exists. Every finished round is stored under
     ``work_path`` (by default a folder under the checkpoint folder named after the
-    input, output and parameters), and a rerun after a stop resumes after the last
-    finished round. Returns the final ``id, rank`` table.
+    input files, their sizes and change times, and the parameters), and a rerun after a
+    stop resumes after the last finished round. A changed input starts afresh. Returns the final ``id, rank`` table.
     """
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
-    key = pr.work_folder_name(input_path, output_path, rounds, teleport, beta)
-    store = pr.FolderRounds(spark, work_path or stable_path(spark, f"pagerank-rounds/{key}"))
+    key = pr.work_folder_name(describe_files(spark, input_path), rounds, teleport, beta)
+    store = pr.FolderRounds(spark, f"{work_path or stable_path(spark, 'pagerank-rounds')}/{key}")
     link_rows = parsers.parse_link_lines(spark.read.parquet(input_path).select("line_id", "line"))
     if teleport:
         ranks = pr.teleport_pagerank(link_rows, rounds, beta, store=store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textgraph.operators import logs, words
 from textgraph.plans.sql_common import MESSAGE_SQL, TAB_SQL, count_words_sql, top_k_sql
-from textgraph.sources.tables import read_table
+from textgraph.sources.tables import read_table, write_quarantine
 
 # Messages of lines starting with this prefix are searched for this substring.
 PREFIX = "I"
@@ -17,9 +17,11 @@ def _logs(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines", columns or None)
 
 
-def extract_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``log_id, message`` of every I-prefixed line with a message field."""
-    return logs.extract_messages(_logs(spark, tables_dir, "log_id", "line"), PREFIX).messages
+def extract_messages(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """``log_id, message`` of every I-prefixed line with a message field; the others go to the quarantine."""
+    extracted = logs.extract_messages(_logs(spark, tables_dir, "log_id", "line"), PREFIX)
+    write_quarantine(extracted.quarantine, quarantine_path, "log-lines")
+    return extracted.messages
 
 
 def count_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textgraph.operators import matrix
 from textgraph.sources import parsers
 from textgraph.plans.sql_common import WHITESPACE_SQL
-from textgraph.sources.tables import read_table
+from textgraph.sources.tables import read_table, write_quarantine
 
 TAG = "A"
 
@@ -16,9 +16,11 @@ def _entries(spark: SparkSession, tables_dir: str) -> parsers.Parsed:
     return parsers.parse_matrix_entries(read_table(spark, tables_dir, "matrix_lines", ["line_id", "line"]))
 
 
-def parse_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ``line_id, matrix, i, j, value`` entries of the valid lines."""
-    return _entries(spark, tables_dir).rows
+def parse_matrix_entries(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed ``line_id, matrix, i, j, value`` entries of the valid lines; the others go to the quarantine."""
+    parsed = _entries(spark, tables_dir)
+    write_quarantine(parsed.quarantine, quarantine_path, "matrix-lines")
+    return parsed.rows
 
 
 def quarantine_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import tempfile
 import uuid
 
@@ -17,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -106,6 +106,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def describe_files(spark: SparkSession, path: str) -> str:
+    """The names, sizes and change times of the files at ``path``, which tell one state of an input from another."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder (recursively) through the Hadoop file system of the path.
 
@@ -128,6 +140,7 @@ __all__ = [
     "cut_lineage",
     "default_parallelism",
     "delete_path",
+    "describe_files",
     "list_children",
     "local_session",
     "path_exists",

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from textgraph.functions.text import split_fields, strip_whitespace
 from textgraph.sources.tables import read_numbered_lines
 
+# The patterns cover the whole field: $ would let a final line end pass.
 # A decimal number with optional sign, fraction and exponent, e.g. -1, 0.25, 1.234e-03.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"\A[0-9]+\z"
 # Month and day of one or two digits and a four-digit year, as in 7/18/2024.
-MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # The accomplice field that means "none" (compared exactly; lower-case null is a name).
 NO_ACCOMPLICES = "NULL"
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgraph.functions.text import strip_whitespace
+from textgraph.session import scratch_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
+def write_quarantine(lines: DataFrame, path: str | None, name: str) -> None:
+    """Store rejected lines in a new folder: ``path``, or one named after ``name`` among the scratch folders."""
+    lines.write.mode("errorifexists").parquet(path or scratch_path(lines.sparkSession, f"quarantine-{name}"))
+
+
 def read_lines(spark: SparkSession, path: str, with_file: bool = False, strip: bool = False) -> DataFrame:
     """One row per line of the text files at ``path`` (column ``line``); blank lines are kept.
 

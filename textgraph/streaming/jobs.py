@@ -15,13 +15,14 @@ its own; only the duplicate filter keeps watermarked state in the state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.functions.fields import leading_field
 from textgraph.operators import logs, social, words
 from textgraph.operators.sampling import hit_rate, in_unit_circle
+from textgraph.session import list_children
 from textgraph.sources import parsers
 from textgraph.sources.store import SnapshotTable
 from textgraph.streaming.sinks import UpsertSink, add_values, replace_all
@@ -103,7 +104,7 @@ def hourly_level_counts(batch: DataFrame) -> DataFrame:
     """``window_start, level, n`` of one batch: rows per event-time hour and leading field."""
     dated = batch.where(F.col("logged_at").isNotNull())
     return dated.groupBy(
-        F.date_trunc("hour", F.col("logged_at")).cast("timestamp_ntz").alias("window_start"),
+        F.window("logged_at", "1 hour")["start"].alias("window_start"),
         leading_field(F.col("line")).alias("level"),
     ).agg(F.count(F.lit(1)).alias("n"))
 
@@ -173,22 +174,38 @@ def insert_new_windows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(fresh)
 
 
-def start_log_dedup(
-    log_lines: DataFrame, output_path: str, checkpoint: str, delay: str = "1 hour", available_now: bool = False
-) -> StreamingQuery:
-    """Pass each log record on once, appending it to a Parquet folder.
+class NewLogRecords:
+    """``foreachBatch`` target that stores the records of a batch which no earlier batch had.
 
-    Copies of a record are identical, arrival time included, so the duplicate filter
-    keys on ``(log_id, received_at)`` under a watermark on ``received_at``: state for
-    an identity is kept only while a copy can still arrive.
+    Copies of a record share their arrival time, so a batch is compared only with what is
+    stored for the same hours of arrival, however late it comes. Each batch has a folder
+    of its own, which a replay writes again.
     """
-    unique = (
-        log_lines.withColumn("_arrival", as_instant("received_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(["log_id", "_arrival"])
-        .drop("_arrival")
-    )
-    return _start_files(unique, output_path, checkpoint, "log_dedup", available_now)
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["log_id", "received_at"]).withColumn("arrival_hour", F.date_format("received_at", "yyyy-MM-dd-HH"))
+        if list_children(spark, self.path):
+            stored = spark.read.schema(f"{RECORD_KEYS}, arrival_hour string, batch long").parquet(self.path)
+            earlier = stored.filter(F.col("batch") < epoch_id).drop("batch")
+            fresh = fresh.join(earlier, ["log_id", "received_at", "arrival_hour"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("arrival_hour").parquet(f"{self.path}/batch={epoch_id}")
+
+
+RECORD_KEYS = "log_id long, received_at timestamp_ntz"
+
+
+def start_log_dedup(log_lines: DataFrame, output_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Pass each log record on once, whenever it arrives; ``read_unique_records`` reads the result."""
+    return _start(log_lines, NewLogRecords(output_path), checkpoint, "log_dedup", available_now)
+
+
+def read_unique_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records stored by ``start_log_dedup``."""
+    return spark.read.parquet(path).drop("batch", "arrival_hour")
 
 
 def start_extract_messages(
