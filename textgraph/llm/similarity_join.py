@@ -62,8 +62,8 @@ class _Limits:
         return [(band, int(self.differ(2 * self.start(band + 1))) + 1) for band in bands]
 
     def sketch_bits(self, n: int) -> int:
-        """Bits of the folded sketch: enough to tell unlike sets apart, and at most 2,048."""
-        return 1 << min(11, max(6, math.ceil(math.log2(4 * self.differ(2 * n) + 1))))
+        """Bits of the folded sketch: enough to tell unlike sets apart, and at most 4,096."""
+        return 1 << min(12, max(6, math.ceil(math.log2(8 * self.differ(2 * n) + 1))))
 
 
 def _shingle_sets(texts: list[bytes], size: int, hasher: WordHasher, rolling: RollingHash) -> list[np.ndarray]:
@@ -218,13 +218,18 @@ def _compare_sketches(percent: int):
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
                 if b - a < 2:
                     continue
-                width = min(map(len, sketches[a:b])) // 8
-                folded = np.stack([_fold(np.frombuffer(s, np.uint64), width) for s in sketches[a:b]])
-                n = sizes[a:b]
-
-                def close(i: int, later: np.ndarray, folded=folded, n=n) -> np.ndarray:
-                    differ = np.bitwise_count(folded[later] ^ folded[i]).sum(1, dtype=np.int64)
-                    return later[differ <= limits.differ(n[later] + n[i])]
+                n, width = sizes[a:b], np.array([len(s) // 8 for s in sketches[a:b]])
+                folded = {w: np.stack([_fold(np.frombuffer(s, np.uint64), w) for s in sketches[a:b]]) for w in np.unique(width).tolist()}
+
+                def close(i: int, later: np.ndarray, folded=folded, n=n, width=width) -> np.ndarray:
+                    """Those of similar size whose sketches, at the width of the narrower, do not differ too much."""
+                    later = later[percent * np.maximum(n[later], n[i]) <= 100 * np.minimum(n[later], n[i])]
+                    common, near = np.minimum(width[later], width[i]), np.zeros(len(later), bool)
+                    for w in np.unique(common).tolist():
+                        some = common == w
+                        differ = np.bitwise_count(folded[w][later[some]] ^ folded[w][i]).sum(1, dtype=np.int64)
+                        near[some] = differ <= limits.differ(n[later[some]] + n[i])
+                    return later[near]
 
                 found += [(sets[a + i], sets[a + j]) for i, j in _forest(b - a, close)]
             if found:
@@ -234,8 +239,11 @@ def _compare_sketches(percent: int):
 
 
 def _fold(sketch: np.ndarray, width: int) -> np.ndarray:
-    """A sketch narrowed to ``width`` words; shingles that fall together cancel out, so differences only shrink."""
-    return np.bitwise_xor.reduce(sketch.reshape(-1, width), axis=0) if len(sketch) > width else sketch
+    """A sketch narrowed to ``width`` words; shingles that fall together cancel out, so differences only shrink.
+
+    A sketch that is narrower already is filled up and not used at that width.
+    """
+    return np.bitwise_xor.reduce(sketch.reshape(-1, width), axis=0) if len(sketch) >= width else np.resize(sketch, width)
 
 
 def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
