@@ -5,7 +5,7 @@ from textgraph.sources.parsers import parse_matrix_entries
 
 # Made-up matrix entry lines, valid and malformed.
 GOOD = ["A 0 0 1", "A 6 4 2", "A 3 7 0", "B 9 9 1", " A 3 8 -1.5e-03 \t", "a 1 1 1"]
-BAD = ["A 1 1 n/a", "A 12\r 3 1", "A 12.0 3 1", "A 1 2", "A 1 2 3 4", "A 1  2 3", "A -1 2 3", "A 99999999999999999999 1 1"]
+BAD = ["A 1 1 n/a", "A 12.0 3 1", "A 1 2", "A 1 2 3 4", "A 1  2 3", "A -1 2 3", "A 99999999999999999999 1 1", "A 12\r 3 1"]
 
 
 def lines_df(spark, lines):
