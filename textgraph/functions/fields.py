@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def second_field(line: Column | str, sep: str = TAB) -> Column:
         has_field_separator(line, sep),
         F.substring_index(F.substring_index(line, sep, 2), sep, -1),
     )
+
+
+def field_at(line: Column | str, number: int, sep: str = TAB) -> Column:
+    """The field with the given number, counted from 0, empty ones included; null for a line with too few."""
+    return F.get(F.split(col_of(line), re.escape(sep), number + 2), F.lit(number))

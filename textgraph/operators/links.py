@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.session import cut_lineage
+
+# Rounds after which the tables of reached pages are stored as one.
+MERGE_ROUNDS = 16
+
 
 def link_edges(link_rows: DataFrame) -> DataFrame:
     """``src, dst``: one row per target occurrence of every line."""
@@ -62,3 +67,28 @@ def graph_summary(link_rows: DataFrame) -> DataFrame:
         "n_no_inlink",
         "n_missing_targets",
     )
+
+
+def link_distances(link_rows: DataFrame, start: str) -> DataFrame:
+    """``id, distance``: every page that links lead to from ``start``, with the fewest links that do.
+
+    The start page has distance 0; there are no rows if it is neither a source nor a target.
+    Each round follows the links of the pages found in the round before. The lines stay
+    partitioned by source, so only the pages move.
+    """
+    lines = link_rows.select("src", F.array_distinct("targets").alias("targets")).repartition("src").persist()
+    try:
+        known = lines.where((F.col("src") == start) | F.array_contains("targets", start)).limit(1)
+        reached = newest = cut_lineage(known.select(F.lit(start).alias("id"), F.lit(0).cast("long").alias("distance")))
+        distance = 0
+        while not newest.isEmpty():
+            distance += 1
+            followed = lines.join(newest.select(F.col("id").alias("src")), "src", "left_semi")
+            found = followed.select(F.explode("targets").alias("id")).distinct().join(reached, "id", "left_anti")
+            newest = cut_lineage(found.withColumn("distance", F.lit(distance).cast("long")))
+            reached = reached.unionByName(newest)
+            if distance % MERGE_ROUNDS == 0:
+                reached = cut_lineage(reached.repartition("id"))
+        return reached
+    finally:
+        lines.unpersist()

@@ -54,3 +54,15 @@ def duplicate_cells(entries: DataFrame) -> DataFrame:
         F.sum("value").alias("total"),
     )
     return grouped.where(F.col("n_lines") >= 2)
+
+
+def matrix_product(entries: DataFrame, left: str, right: str) -> DataFrame:
+    """``i, j, value``: the product of two tagged matrices, for every cell that a pair of entries meets in.
+
+    Entries of one cell are added up first. Zeros are entries, and cells whose terms
+    cancel are kept.
+    """
+    cells = entries.groupBy("matrix", "i", "j").agg(F.sum("value").alias("value"))
+    a = cells.where(F.col("matrix") == left).select("i", F.col("j").alias("k"), F.col("value").alias("a"))
+    b = cells.where(F.col("matrix") == right).select(F.col("i").alias("k"), "j", F.col("value").alias("b"))
+    return a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("value"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textgraph.session import cut_lineage
+
 
 def friend_lists(edges: DataFrame) -> DataFrame:
     """``src, dsts``: every person's friends, repeats kept, sorted by code point.
@@ -26,6 +28,43 @@ def flagged_people(incidents: DataFrame) -> DataFrame:
     return named_people(incidents).distinct()
 
 
+def named_together(incidents: DataFrame) -> DataFrame:
+    """``a, b, n``: pairs of different people, ``a`` first by code point, with the number of records naming both.
+
+    A name that a record gives twice counts once.
+    """
+    people = incidents.select(F.array_distinct(F.concat(F.array("name"), "accomplices")).alias("people"))
+    first = people.select("people", F.posexplode("people").alias("at", "one"))
+    pairs = first.select("one", F.explode(F.slice("people", F.col("at") + 2, F.size("people"))).alias("other"))
+    ordered = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    return ordered.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def common_friends(edges: DataFrame) -> DataFrame:
+    """``a, b, n_common``: every two friends, ``a`` first by code point, and how many friends they share.
+
+    People are friends when an edge leads either way; repeats and self-pairs do not count.
+    Each friendship is directed from the person with fewer friends to the one with more,
+    so nobody has more than the square root of twice the friendships going out, however
+    popular. Two that go out from one person and whose ends are friends close a triangle,
+    which adds one common friend to each of its three sides.
+    """
+    different = edges.where(F.col("src") != F.col("dst"))
+    pairs = cut_lineage(different.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("d"))
+    known = pairs.join(degree.select(F.col("name").alias("a"), F.col("d").alias("a_d")), "a")
+    known = known.join(degree.select(F.col("name").alias("b"), F.col("d").alias("b_d")), "b")
+    a_first = F.col("a_d") <= F.col("b_d")
+    fewer, more = F.when(a_first, F.col("a")).otherwise(F.col("b")), F.when(a_first, F.col("b")).otherwise(F.col("a"))
+    out = cut_lineage(known.select(fewer.alias("p"), more.alias("q")))
+    forks = out.select("p", F.col("q").alias("a")).join(out.select("p", F.col("q").alias("b")), "p").where("a < b")
+    triangles = forks.join(pairs, ["a", "b"])
+    ordered = [F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in ("ab", "pa", "pb")]
+    sides = triangles.select(F.explode(F.array(*ordered)).alias("side"))
+    shared = sides.groupBy("side.a", "side.b").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.join(shared, ["a", "b"], "left").select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n_common"))
+
+
 def neighbour_share(edges: DataFrame, flagged: DataFrame) -> DataFrame:
     """``id, degree, flagged, share`` for every source with at least one edge.
 

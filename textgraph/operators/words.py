@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.ordering import top_k, top_k_per_group, with_position
 from textgraph.functions.text import drop_byte_order_mark, split_words, strip_whitespace
+from textgraph.session import cut_lineage
 
 
 def by_count_desc() -> tuple:
@@ -67,12 +68,58 @@ def words_by_frequency(counts: DataFrame, ascending: bool = False) -> DataFrame:
 
 
 def vocabulary_in_both_orders(counts: DataFrame) -> DataFrame:
-    """``word, n, place_desc, place_asc``: every word with its place in both count orders."""
-    desc = with_position(counts, by_count_desc(), "place_desc")
-    # The ascending place follows from the descending one only when counts are tied
-    # nowhere, so it is computed from its own sort.
-    asc = with_position(counts.select("word", "n"), by_count_asc(), "place_asc").select("word", "place_asc")
-    return desc.join(asc, "word").select("word", "n", "place_desc", "place_asc")
+    """``word, n, place_desc, place_asc``: every word with its place in both count orders.
+
+    Words of equal count stand in the same order in both, so one sort gives both places:
+    the ascending one differs by the words with a lower count instead of a higher one.
+    """
+    placed = with_position(counts, by_count_desc(), "place_desc")
+    # One row per distinct count, of which there are at most about the square root of twice the words' occurrences.
+    levels = placed.groupBy("n").agg(F.count(F.lit(1)).alias("_same"))
+    lower = F.sum("_same").over(Window.orderBy("n")) - F.col("_same")
+    higher = F.sum("_same").over(Window.orderBy(F.desc("n"))) - F.col("_same")
+    shift = levels.select("n", (lower - higher).alias("_shift"))
+    return placed.join(shift, "n").select("word", "n", "place_desc", (F.col("place_desc") + F.col("_shift")).alias("place_asc"))
+
+
+def keywords(lines: DataFrame, group: str, k: int = 10, text_col: str = "text") -> DataFrame:
+    """``<group>, place, word, n, score``: the k words of every group that set it apart from the others.
+
+    The score is n * ln(N / d), rounded to six decimals, for a word that occurs n times in
+    the group and in d of N groups; a word of every group scores 0. Empty words are left
+    out, and ties are settled by word.
+    """
+    counts = cut_lineage(word_count(lines, text_col, [group]).where("word <> ''"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_d"))
+    groups = lines.agg(F.count_distinct(group).alias("_groups"))
+    score = F.round(F.col("n") * F.ln(F.col("_groups") / F.col("_d")), 6)
+    scored = counts.join(spread, "word").crossJoin(F.broadcast(groups)).withColumn("score", score)
+    ranked = top_k_per_group(scored, [group], k, (F.col("score").desc(), F.col("word").asc()))
+    return ranked.select(group, "place", "word", "n", "score")
+
+
+def word_count_per_file(lines: DataFrame) -> DataFrame:
+    """``file, word, n, first_line``: the words of every file and the number of the first line with each.
+
+    ``lines`` are those of ``read_placed_lines``. They are trimmed, empty words are left
+    out, and lines are numbered from 1. Words are counted within each block of a file; the
+    lines of the blocks before it are added after that, so a large file needs no single task.
+    """
+    words = lines.select("file", "block", "row", F.explode(split_words(strip_whitespace("line"))).alias("word"))
+    counts = cut_lineage(
+        words.groupBy("file", "block", "word").agg(
+            F.count(F.lit(1)).alias("n"), F.min("row").alias("first"), F.max("row").alias("last")
+        )
+    )
+    # Every line has a word, if only an empty one, so the rows of a block are all seen.
+    blocks = counts.groupBy("file", "block").agg(F.min("first").alias("start"), F.max("last").alias("end"))
+    size = F.col("end") - F.col("start") + 1
+    until = F.sum(size).over(Window.partitionBy("file").orderBy("block"))
+    shifts = blocks.select("file", "block", (until - size + 1 - F.col("start")).alias("shift"))
+    numbered = counts.where("word <> ''").join(shifts, ["file", "block"])
+    return numbered.groupBy("file", "word").agg(
+        F.sum("n").alias("n"), F.min(F.col("first") + F.col("shift")).alias("first_line")
+    )
 
 
 def vocabulary_size(lines: DataFrame, text_col: str = "text") -> DataFrame:

@@ -103,6 +103,11 @@ def merge_word_counts(spark: SparkSession, tables_dir: str, store_path: str | No
     return table.read()
 
 
+def book_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each book apart from the rest of the collection."""
+    return words.keywords(words.strip_lines(_lines(spark, tables_dir, "book", "line_no", "text")), "book")
+
+
 # -- expected-result SQL -----------------------------------------------------------------------
 
 WORD_COUNT_SQL = count_words_sql(BOOK_WORDS_SQL)
@@ -157,3 +162,15 @@ SELECT word, n,
        row_number() OVER (ORDER BY n ASC, word)::BIGINT AS place_asc
 FROM counts
 """
+
+BOOK_KEYWORDS_SQL = f"""
+WITH counts AS (
+  SELECT book, word, count(*)::BIGINT AS n
+  FROM (SELECT book, unnest(string_split({STRIPPED_TEXT_SQL}, ' ')) AS word FROM book_lines) WHERE word <> '' GROUP BY ALL
+), scored AS (
+  SELECT book, word, n, round(n * ln((SELECT count(DISTINCT book) FROM book_lines) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+)
+SELECT book, place, word, n, score
+FROM (SELECT *, row_number() OVER (PARTITION BY book ORDER BY score DESC, word)::INTEGER AS place FROM scored) WHERE place <= 10
+"""

@@ -1,7 +1,8 @@
 """End-to-end jobs: read an input table, write quarantines and outputs, report results.
 
 Each ``run_*`` function is the entry point a scheduler calls with input and output
-locations. The functions named after the jobs take a session and a folder of tables
+locations. Those that work on lines take ``input_format="text"`` for plain text files in
+place of a stored table. The functions named after the jobs take a session and a folder of tables
 and return the job's result table, writing side outputs to new folders under the
 checkpoint folder.
 """
@@ -14,13 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgraph.operators import logs, matrix, social, words
+from textgraph.operators import links, logs, matrix, social, words
 from textgraph.operators import pagerank as pr
 from textgraph.functions.text import strip_whitespace
 from textgraph.operators.sampling import hit_rate, in_unit_circle
-from textgraph.session import describe_files, path_exists, scratch_path, stable_path
+from textgraph.session import cut_lineage, describe_files, path_exists, scratch_path, stable_path
 from textgraph.sources import parsers, rank_text
-from textgraph.sources.tables import table_path
+from textgraph.sources.tables import read_input, read_lines, read_placed_lines, table_path
 
 log = logging.getLogger("textgraph.jobs")
 
@@ -33,9 +34,16 @@ def _write_quarantine(df: DataFrame, path: str) -> str:
 # -- words -----------------------------------------------------------------------------
 
 
-def run_word_frequency(spark: SparkSession, input_path: str, k: int = 5) -> DataFrame:
+def _book_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+    if input_format == "text":
+        # The text reader has dropped opening byte-order marks, so no line needs to count as a first one.
+        return read_lines(spark, path).select(F.lit(0).alias("line_no"), F.col("line").alias("text"))
+    return spark.read.format(input_format).load(path).select("line_no", "text")
+
+
+def run_word_frequency(spark: SparkSession, input_path: str, k: int = 5, input_format: str = "parquet") -> DataFrame:
     """Count every word of the ``text`` column as stored and return the k most frequent."""
-    counts = words.word_count(spark.read.parquet(input_path).select("text"))
+    counts = words.word_count(_book_lines(spark, input_path, input_format))
     return words.top_words(counts, k)
 
 
@@ -44,25 +52,27 @@ class StrippedFrequencies(NamedTuple):
     top: DataFrame
 
 
-def run_stripped_word_frequency(spark: SparkSession, input_path: str, k: int = 5) -> StrippedFrequencies:
+def run_stripped_word_frequency(
+    spark: SparkSession, input_path: str, k: int = 5, input_format: str = "parquet"
+) -> StrippedFrequencies:
     """Word counts of trimmed lines (opening byte-order marks dropped).
 
     Logs five arbitrary counted words as a preview and returns them with the k most
     frequent words.
     """
-    lines = words.strip_lines(spark.read.parquet(input_path).select("line_no", "text"))
-    counts = words.word_count(lines)
+    lines = words.strip_lines(_book_lines(spark, input_path, input_format))
+    counts = cut_lineage(words.word_count(lines))
     preview = [tuple(row) for row in counts.limit(5).collect()]
     log.info("preview of the word counts: %s", preview)
     return StrippedFrequencies(preview, words.top_words(counts, k))
 
 
-def run_vocabulary_sort(spark: SparkSession, input_path: str) -> DataFrame:
+def run_vocabulary_sort(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Word counts of trimmed lines with each word's place in both count orders.
 
     The vocabulary size is logged; it equals the row count and the largest place.
     """
-    lines = spark.read.parquet(input_path).select("text")
+    lines = _book_lines(spark, input_path, input_format)
     lines = lines.withColumn("text", strip_whitespace(F.col("text")))
     result = words.vocabulary_in_both_orders(words.word_count(lines))
     size = result.agg(F.coalesce(F.max("place_desc"), F.lit(0))).first()[0]
@@ -70,6 +80,11 @@ def run_vocabulary_sort(spark: SparkSession, input_path: str) -> DataFrame:
     return result
 
 
+def run_file_word_count(spark: SparkSession, input_path: str) -> DataFrame:
+    """``book, word, n, first_line`` for a folder with one plain text file per book."""
+    return words.word_count_per_file(read_placed_lines(spark, input_path)).withColumnRenamed("file", "book")
+
+
 # -- logs ------------------------------------------------------------------------------
 
 
@@ -80,12 +95,17 @@ class LogSearch(NamedTuple):
 
 
 def run_log_message_search(
-    spark: SparkSession, input_path: str, quarantine_path: str, prefix: str = "I", needle: str = "Spark"
+    spark: SparkSession,
+    input_path: str,
+    quarantine_path: str,
+    prefix: str = "I",
+    needle: str = "Spark",
+    input_format: str = "parquet",
 ) -> LogSearch:
     """Select lines starting with ``prefix``, keep their messages cached for further
     searches, quarantine the selected lines without a message field, and count the
     messages containing ``needle``."""
-    lines = spark.read.parquet(input_path).select("log_id", "line")
+    lines = read_input(spark, input_path, input_format, "log_id")
     extracted = logs.extract_messages(lines, prefix)
     messages = extracted.messages.cache()
     _write_quarantine(extracted.quarantine, quarantine_path)
@@ -110,15 +130,31 @@ def run_pi_estimate(spark: SparkSession, input_path: str) -> DataFrame:
 # -- matrices --------------------------------------------------------------------------
 
 
-def run_matrix_shape(spark: SparkSession, input_path: str, quarantine_path: str, tag: str = "A") -> DataFrame:
+def run_matrix_shape(
+    spark: SparkSession, input_path: str, quarantine_path: str, tag: str = "A", input_format: str = "parquet"
+) -> DataFrame:
     """Validate entry lines (quarantining the rest) and report the shape of matrix ``tag``
     in coordinate form and in row form."""
-    parsed = parsers.parse_matrix_entries(spark.read.parquet(input_path).select("line_id", "line"))
+    parsed = parsers.parse_matrix_entries(read_input(spark, input_path, input_format))
     _write_quarantine(parsed.quarantine, quarantine_path)
     shape = matrix.matrix_shape(parsed.rows, tag)
     return shape.withColumn("row_form_cols", F.col("n_cols"))
 
 
+def run_matrix_product(
+    spark: SparkSession,
+    input_path: str,
+    quarantine_path: str,
+    left: str = "A",
+    right: str = "B",
+    input_format: str = "parquet",
+) -> DataFrame:
+    """The product of two tagged matrices of an entry file, invalid lines quarantined."""
+    parsed = parsers.parse_matrix_entries(read_input(spark, input_path, input_format))
+    _write_quarantine(parsed.quarantine, quarantine_path)
+    return matrix.matrix_product(parsed.rows, left, right)
+
+
 # -- friends ---------------------------------------------------------------------------
 
 
@@ -128,20 +164,39 @@ def run_at_risk(
     incidents_path: str,
     quarantine_path: str,
     threshold: float = 0.5,
+    input_format: str = "parquet",
 ) -> DataFrame:
     """People of whom strictly more than ``threshold`` of their listed friends are flagged.
 
     Invalid lines of both files go to ``<quarantine_path>/friend_lines`` and
     ``<quarantine_path>/incident_lines``.
     """
-    friends = parsers.parse_friend_edges(spark.read.parquet(friends_path).select("line_id", "line"))
-    incidents = parsers.parse_incidents(spark.read.parquet(incidents_path).select("line_id", "line"))
+    friends = parsers.parse_friend_edges(read_input(spark, friends_path, input_format))
+    incidents = parsers.parse_incidents(read_input(spark, incidents_path, input_format))
     _write_quarantine(friends.quarantine, f"{quarantine_path}/friend_lines")
     _write_quarantine(incidents.quarantine, f"{quarantine_path}/incident_lines")
     shares = social.neighbour_share(friends.rows, social.flagged_people(incidents.rows))
     return social.at_risk(shares, threshold)
 
 
+def run_common_friends(
+    spark: SparkSession, input_path: str, quarantine_path: str, input_format: str = "parquet"
+) -> DataFrame:
+    """How many friends every two friends share, invalid lines quarantined."""
+    parsed = parsers.parse_friend_edges(read_input(spark, input_path, input_format))
+    _write_quarantine(parsed.quarantine, quarantine_path)
+    return social.common_friends(parsed.rows)
+
+
+def run_accomplice_pairs(
+    spark: SparkSession, input_path: str, quarantine_path: str, input_format: str = "parquet"
+) -> DataFrame:
+    """Which people incident records name together, and in how many, invalid lines quarantined."""
+    parsed = parsers.parse_incidents(read_input(spark, input_path, input_format))
+    _write_quarantine(parsed.quarantine, quarantine_path)
+    return social.named_together(parsed.rows)
+
+
 # -- link ranks ------------------------------------------------------------------------
 
 
@@ -153,6 +208,8 @@ def run_pagerank(
     teleport: bool = False,
     beta: float = pr.BETA,
     work_path: str | None = None,
+    input_format: str = "parquet",
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Rank the link file and write one ``('id', rank)`` line per ranked page.
 
@@ -160,20 +217,30 @@ def run_pagerank(
     ``work_path`` (by default a folder under the checkpoint folder named after the
     input files, their sizes and change times, and the parameters), and a rerun after a
     stop resumes after the last finished round. A changed input starts afresh. Returns the final ``id, rank`` table.
+
+    With ``stop_after`` the job ends after that round without writing rank lines; the
+    next run takes it up from there.
     """
     if path_exists(spark, output_path):
         raise FileExistsError(f"output folder already exists: {output_path}")
     key = pr.work_folder_name(describe_files(spark, input_path), rounds, teleport, beta)
     store = pr.FolderRounds(spark, f"{work_path or stable_path(spark, 'pagerank-rounds')}/{key}")
-    link_rows = parsers.parse_link_lines(spark.read.parquet(input_path).select("line_id", "line"))
+    link_rows = parsers.parse_link_lines(read_input(spark, input_path, input_format))
+    last = rounds if stop_after is None else min(rounds, stop_after)
     if teleport:
-        ranks = pr.teleport_pagerank(link_rows, rounds, beta, store=store)
+        ranks = pr.teleport_pagerank(link_rows, last, beta, store=store)
     else:
-        ranks = pr.pagerank(link_rows, rounds, store=store)
-    rank_text.write_rank_lines(ranks, output_path)
+        ranks = pr.pagerank(link_rows, last, store=store)
+    if last == rounds:
+        rank_text.write_rank_lines(ranks, output_path)
     return ranks
 
 
+def run_link_distances(spark: SparkSession, input_path: str, start: str = "1", input_format: str = "parquet") -> DataFrame:
+    """The fewest links that lead from the start page to every page within its reach."""
+    return links.link_distances(parsers.parse_link_lines(read_input(spark, input_path, input_format)), start)
+
+
 # -- the jobs over a folder of tables --------------------------------------------------------
 
 
@@ -232,3 +299,10 @@ def teleport_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_pagerank(
         spark, table_path(tables_dir, "link_lines"), scratch_path(spark, "teleport-ranks"), teleport=True
     )
+
+
+def pagerank_job_resume(spark: SparkSession, tables_dir: str, stop_after: int = 4) -> DataFrame:
+    """Ranks of a job that ends after a given round and is started again for the remaining ones."""
+    path, output, work = table_path(tables_dir, "link_lines"), scratch_path(spark, "ranks"), scratch_path(spark, "rounds")
+    run_pagerank(spark, path, output, work_path=work, stop_after=stop_after)
+    return run_pagerank(spark, path, output, work_path=work)

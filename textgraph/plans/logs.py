@@ -52,6 +52,18 @@ def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.level_counts(_logs(spark, tables_dir, "line"))
 
 
+def log_error_codes(
+    spark: SparkSession, tables_dir: str, prefix: str = "ERROR", separator: str = "\t", field: int = 2
+) -> DataFrame:
+    """Lines starting with a prefix per code, the field that a separator and a number (from 0) name."""
+    return logs.field_counts(_logs(spark, tables_dir, "line"), prefix, field, separator, "code")
+
+
+def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of each kind, where those that differ only in words with digits are of one kind."""
+    return logs.message_patterns(_logs(spark, tables_dir, "line"))
+
+
 def log_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record identity, re-deliveries removed."""
     return logs.distinct_records(_logs(spark, tables_dir))
@@ -84,6 +96,18 @@ SELECT CASE WHEN {HAS_TAB_SQL} THEN split_part(line, {TAB_SQL}, 1) END AS level,
 FROM log_lines GROUP BY 1
 """
 
+ERROR_CODE_COUNTS_SQL = f"""
+SELECT string_split(line, {TAB_SQL})[3] AS code, count(*)::BIGINT AS n
+FROM log_lines WHERE starts_with(line, 'ERROR') GROUP BY 1
+"""
+
+MESSAGE_PATTERN_COUNTS_SQL = f"""
+SELECT array_to_string(list_transform(string_split(message, ' '),
+                                      lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '#' ELSE w END), ' ') AS pattern,
+       count(*)::BIGINT AS n
+FROM (SELECT {MESSAGE_SQL} AS message FROM log_lines) WHERE message IS NOT NULL GROUP BY 1
+"""
+
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT ON (log_id) log_id, host, logged_at, received_at, line FROM log_lines"
 
 MESSAGE_SEARCH_COUNTS_SQL = f"""

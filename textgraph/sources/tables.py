@@ -42,6 +42,27 @@ def read_lines(spark: SparkSession, path: str, with_file: bool = False, strip: b
     return df
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, block, row, line`` for the text files at ``path``.
+
+    ``file`` is the file's name, ``block`` the byte at which the part of it begins that one
+    task reads, and ``row`` grows by one from line to line within a block.
+    """
+    # Spark gives the name as part of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    place = (name.alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    return spark.read.text(path).select(*place, F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
+
+
+def read_input(
+    spark: SparkSession, path: str, input_format: str = "parquet", line_id: str = "line_id", line: str = "line"
+) -> DataFrame:
+    """The numbered lines that a job works on, from a stored table or, with ``text``, from plain text files."""
+    if input_format == "text":
+        return read_numbered_lines(spark, path).select(F.col("line_id").alias(line_id), F.col("line").alias(line))
+    return spark.read.format(input_format).load(path).select(line_id, line)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, line`` for the text files at ``path``.
 
