@@ -7,13 +7,14 @@ once and looks it up afterwards. Results equal those of encoding the whole text.
 from __future__ import annotations
 
 import hashlib
+import operator
 import os
 from collections.abc import Iterator
 
 import numpy as np
 
 # Words a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 # The tokenizer's own records of an encoding take kilobytes a word.
 ENCODED_AT_ONCE = 5_000
 
@@ -89,18 +90,22 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         # "Stem," and "stem." share the ids of "stem": letters and the marks after them are separate tokens.
-        parts, stems, others = [], set(), set()
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(".,")
-            if stem.isalpha() and max(stem) < "\u0100":  # where lower case is one letter for one
-                parts.append((word, stem.lower(), text[len(stem) :]))
-                stems.add(parts[-1][1])
-                others.add(parts[-1][2])
+        known, stems, marks, new, others = self._stems, [], [], set(), {""}
+        for text in b" ".join(words).decode().split(" ") if words else ():
+            stem, mark = text.rstrip(".,"), ""
+            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0100"):  # where lower case is one letter for one
+                if len(stem) < len(text):
+                    mark = text[len(stem) :]
+                    others.add(mark)
+                stem = stem.lower()
+                if stem not in known:
+                    new.add(stem)
             else:
-                parts.append((word, text, ""))
-                others.update((text, ""))
-        new = [stem for stem in stems if stem not in self._stems]
+                stem = text
+                others.add(text)
+            stems.append(stem)
+            marks.append(mark)
+        new = list(new)
         for at in range(0, len(new), ENCODED_AT_ONCE):
             self._learn_stems(new[at : at + ENCODED_AT_ONCE])
         missing = [text for text in others if text not in self._stems]
@@ -108,7 +113,8 @@ class WordEncoder:
             some = missing[at : at + ENCODED_AT_ONCE]
             found = self._encoder.encode_batch_fast(some, add_special_tokens=False)
             self._stems.update((text, np.array(x.ids, "<u4").tobytes()) for text, x in zip(some, found, strict=True))
-        self._words.update((word, self._stems[stem] + self._stems[marks]) for word, stem, marks in parts)
+        ids = map(operator.add, map(known.__getitem__, stems), map(known.__getitem__, marks))
+        self._words.update(zip(words, ids, strict=True))
 
     def _learn_stems(self, stems: list[str]) -> None:
         # Encoded as one text, which is faster; each stem's last token is marked as the end of a word.

@@ -51,7 +51,7 @@ def differencing_partition(sizes: list[int], parts: int) -> tuple[np.ndarray, np
         _, _, b, b_nodes = heapq.heappop(heap)
         sums = a + b[::-1]
         order = np.argsort(sums, kind="stable")
-        children.append(np.stack([a_nodes, b_nodes[::-1]], 1)[order])
+        children.append((a_nodes[order], b_nodes[::-1][order]))
         sums = sums[order]
         heapq.heappush(heap, (int(sums[0] - sums[-1]), base, sums, np.arange(base, base + parts)))
         base += parts
@@ -60,7 +60,7 @@ def differencing_partition(sizes: list[int], parts: int) -> tuple[np.ndarray, np
     part[nodes[nodes >= 0]] = np.flatnonzero(nodes >= 0)
     for step in range(len(children) - 1, -1, -1):
         at = len(sizes) + step * parts
-        for side in children[step].T:
+        for side in children[step]:
             part[side[side >= 0]] = part[at : at + parts][side >= 0]
     return part[: len(sizes)], sums
 
