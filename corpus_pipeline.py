@@ -31,7 +31,7 @@ def _with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that pass, without the lines that much of their source repeats."""
+    """The documents that pass, without the lines that many documents of their source repeat."""
     return _with_text(docs, judge_documents(docs).filter("kept"), "clean_text")
 
 

@@ -72,6 +72,13 @@ def test_quality_counts_and_shared_lines(spark):
     assert (last.n_words, last.word_chars, last.n_symbols, last.n_dup_lines, last.n_repeat_words) == (8, 9, 1, 1, 5)
 
 
+def test_lines_of_a_tenth_of_a_large_host_go(spark):
+    notice = "all rights reserved by the makers"
+    texts = [" ".join(words(i, 60)) + f"\n{notice}" * (i % 10 == 0) for i in range(300)]
+    found = judge_documents(table(spark, texts)).collect()
+    assert all(r.kept and r.clean_text == texts[r.doc_id].split("\n")[0] for r in found)
+
+
 def test_mix_meets_its_targets(spark):
     source = random.Random(5)
     rows = [(i, " ".join(["w"] * source.randrange(1, 400)), source.choice(["a", "b", "c", None])) for i in range(600)] + [(900, None, "a"), (901, "", "empty")]

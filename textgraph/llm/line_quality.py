@@ -1,8 +1,8 @@
 """Quality rules for documents, led by how many documents of a host share a line.
 
-Lines that a large share of a host's documents repeat are navigation, notices and the
-like. They are removed, and a document of which little else is left is rejected. Exact
-copies of a document count once, so copying a good page does not condemn it.
+Lines that many documents of a host repeat are navigation, notices and the like, however
+large the host is. They are removed, and a document of which little else is left is
+rejected. Exact copies of a document count once, so copying a good page does not condemn it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from textgraph.llm.text import RollingHash, WordHasher, slices, text_bytes
 from textgraph.session import cut_lineage
 from textgraph.sources.tables import read_table
 
-# A line is removed if at least this share of the host's documents hold it, and this many.
-LINE_SHARE, LINE_DOCUMENTS = 0.2, 20
+# A line is removed if at least so many of the host's documents hold it.
+LINE_DOCUMENTS = 20
 # A document is rejected if less than this share of its words is left.
 WORDS_LEFT = 0.2
 
@@ -29,25 +29,27 @@ WORD = r"[^\x20\x09-\x0D]+"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _line_key(line: Column) -> Column:
-    """A hash of a line that ignores case, the amount of white space, and digits' values."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "), "[0-9]", "0")))
+def _line_key(host: str, line: Column) -> Column:
+    """A hash of a host's line that ignores case, the amount of white space, and digits' values."""
+    return F.xxhash64(host, F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "), "[0-9]", "0")))
 
 
-def frequent_lines(docs: DataFrame, host: str, text: str, share: float = LINE_SHARE, least: int = LINE_DOCUMENTS) -> DataFrame:
-    """Per host with such lines: ``lines``, the keys of those above the limits.
+def _page(host: str, text: str) -> Column:
+    """A hash that the exact copies of a document within a host share."""
+    return F.xxhash64(host, text)
 
-    A host's list is short by arithmetic: no more than its mean number of lines a
-    document, divided by ``share``.
+
+def shared_lines(docs: DataFrame, host: str, text: str, least: int = LINE_DOCUMENTS) -> DataFrame:
+    """Per ``page`` with such lines: ``lines``, the keys of those that at least ``least`` documents of its host hold.
+
+    A list is no longer than its page, whatever the size of the host.
     """
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(WORD))
-    # Null stands for the document itself, which counts the host's documents in the same pass.
-    keys = F.array_append(F.array_distinct(F.transform(lines, _line_key)), F.lit(None).cast("long"))
-    held = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("document"), F.explode(keys).alias("line"))
-    counts = cut_lineage(held.groupBy("host", "line").agg(F.count_distinct("document").alias("documents")).filter(F.col("line").isNull() | (F.col("documents") >= least)))
-    totals = counts.filter("line IS NULL").select(F.col("host").alias("_host"), F.col("documents").alias("_total"))
-    common = counts.filter("line IS NOT NULL").join(broadcast_if_small(totals), F.col("host").eqNullSafe(F.col("_host")))
-    return common.filter(F.col("documents") >= share * F.col("_total")).groupBy("host").agg(F.collect_list("line").alias("lines"))
+    keys = F.array_distinct(F.transform(lines, lambda line: _line_key(host, line)))
+    held = docs.select(_page(host, text).alias("page"), F.explode(keys).alias("line"))
+    common = cut_lineage(held.groupBy("line").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= least).select("line"))
+    held = held.join(broadcast_if_small(common), "line", "left_semi").distinct()
+    return held.groupBy("page").agg(F.collect_list("line").alias("lines"))
 
 
 def text_statistics(texts: list[bytes], hasher: WordHasher, rolling: RollingHash) -> dict[str, np.ndarray]:
@@ -98,17 +100,17 @@ def _add_statistics(column: str):
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with the figures of STATISTICS for the text as given, ``clean_text``, ``base_failed`` and ``kept``.
 
-    ``clean_text`` lacks the lines that too many documents of the host share. A document
+    ``clean_text`` lacks the lines that many documents of the host share. A document
     fails the base rules with under 50 words, or with more than half of them in word
     triples that it repeats. It is kept if it passes and enough of its words are left.
     Null and empty texts have no words and fail. Null hosts are one host. Repeated rows
     are judged alike, an empty table gives no rows, and input columns that bear the name
     of a result are replaced.
     """
-    docs = docs.drop(*STATISTICS, "clean_text", "base_failed", "kept", "_host", "_lines")
-    common = cut_lineage(frequent_lines(docs, host, text)).select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    marked = docs.join(broadcast_if_small(common), F.col(host).eqNullSafe(F.col("_host")), "left")
-    others = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(F.col("_lines"), _line_key(line)))
+    docs = docs.drop(*STATISTICS, "clean_text", "base_failed", "kept", "_page", "_lines")
+    shared = cut_lineage(shared_lines(docs, host, text)).select(F.col("page").alias("_page"), F.col("lines").alias("_lines"))
+    marked = docs.join(broadcast_if_small(shared), _page(host, text) == F.col("_page"), "left")
+    others = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(F.col("_lines"), _line_key(host, line)))
     clean = F.when(F.col("_lines").isNull(), F.col(text)).otherwise(F.array_join(others, "\n"))
     cleaned = marked.select(*docs.columns, clean.alias("clean_text"))
     schema = T.StructType(cleaned.schema.fields + [T.StructField(name, T.LongType()) for name in STATISTICS])
