@@ -79,6 +79,13 @@ def test_lines_of_a_tenth_of_a_large_host_go(spark):
     assert all(r.kept and r.clean_text == texts[r.doc_id].split("\n")[0] for r in found)
 
 
+def test_near_copies_do_not_condemn_their_lines(spark):
+    page = [" ".join(words(i, 40)) for i in range(5)]
+    texts = ["\n".join([*page, f"copy {' '.join(words(i, 3))}"]) for i in range(100, 130)] + [" ".join(words(i, 60)) for i in range(130, 140)]
+    found = judge_documents(table(spark, texts)).collect()
+    assert all(r.kept and r.clean_text == texts[r.doc_id] for r in found)
+
+
 def test_mix_meets_its_targets(spark):
     source = random.Random(5)
     rows = [(i, " ".join(["w"] * source.randrange(1, 400)), source.choice(["a", "b", "c", None])) for i in range(600)] + [(900, None, "a"), (901, "", "empty")]

@@ -2,7 +2,8 @@
 
 Lines that many documents of a host repeat are navigation, notices and the like, however
 large the host is. They are removed, and a document of which little else is left is
-rejected. Exact copies of a document count once, so copying a good page does not condemn it.
+rejected. Exact and near copies of a document count once, so copying a good page does not
+condemn it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textgraph.llm.joins import broadcast_if_small
+from textgraph.llm.similarity_join import link_similar
 from textgraph.llm.text import RollingHash, WordHasher, slices, text_bytes
-from textgraph.session import cut_lineage
+from textgraph.session import cut_lineage, delete_path, scratch_path
 from textgraph.sources.tables import read_table
 
 # A line is removed if at least so many of the host's documents hold it.
@@ -39,16 +41,32 @@ def _page(host: str, text: str) -> Column:
     return F.xxhash64(host, text)
 
 
+def _groups(docs: DataFrame, host: str, text: str, pages: DataFrame) -> DataFrame:
+    """Each of ``pages`` with its ``group``: the pages that similar five-word shingles link it with."""
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "pages")
+    texts = docs.select(_page(host, text).alias("page"), F.col(text).alias("text")).join(broadcast_if_small(pages), "page", "left_semi")
+    texts.groupBy("page").agg(F.first("text").alias("text")).write.parquet(path)
+    groups = cut_lineage(link_similar(spark.read.parquet(path), "page").select("page", F.col("component_id").alias("group")))
+    delete_path(spark, path)
+    return groups
+
+
 def shared_lines(docs: DataFrame, host: str, text: str, least: int = LINE_DOCUMENTS) -> DataFrame:
     """Per ``page`` with such lines: ``lines``, the keys of those that at least ``least`` documents of its host hold.
 
+    Near copies, looked for among the pages that have such a line, count as one document.
     A list is no longer than its page, whatever the size of the host.
     """
     lines = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike(WORD))
     keys = F.array_distinct(F.transform(lines, lambda line: _line_key(host, line)))
     held = docs.select(_page(host, text).alias("page"), F.explode(keys).alias("line"))
-    common = cut_lineage(held.groupBy("line").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= least).select("line"))
-    held = held.join(broadcast_if_small(common), "line", "left_semi").distinct()
+    often = cut_lineage(held.groupBy("line").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= least).select("line"))
+    held = cut_lineage(held.join(broadcast_if_small(often), "line", "left_semi").distinct())
+    if not held.isEmpty():
+        groups = _groups(docs, host, text, cut_lineage(held.select("page").distinct()))
+        counts = held.join(broadcast_if_small(groups), "page").groupBy("line").agg(F.count_distinct("group").alias("documents"))
+        common = cut_lineage(counts.filter(F.col("documents") >= least).select("line"))
+        held = held.join(broadcast_if_small(common), "line", "left_semi")
     return held.groupBy("page").agg(F.collect_list("line").alias("lines"))
 
 
