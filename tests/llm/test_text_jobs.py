@@ -2,12 +2,13 @@ import base64
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from textgraph.llm.archive import header_field, read_archive, record_bytes, sha1_base32, write_archive
 from textgraph.llm.components import connected_components
 from textgraph.llm.edit_fingerprints import fingerprint_edits, near_by_bands
-from textgraph.llm.language import document_languages, identify_languages, learn_languages
+from textgraph.llm.language import LanguageModel, document_languages, identify_languages, learn_languages
 from textgraph.llm.licenses import NOTICES, find_licenses, train_classifier
 from textgraph.llm.line_quality import judge_documents
 from textgraph.llm.mixing import mix_sources
@@ -128,6 +129,15 @@ def test_languages_of_texts_not_learnt_from(spark, data_dir):
     assert got == {1: "x", 2: "y", 3: "und", 4: "und", 5: "und"}
 
 
+def test_a_language_with_little_text_leaves_the_others_alone(data_dir):
+    docs = [d for d in pq.read_table(f"{data_dir}/sf0.01/documents.parquet", columns=["text", "lang"]).to_pylist() if d["text"] and d["lang"]]
+    samples = {lang: [d["text"][:300] for d in docs[::2] if d["lang"] == lang][:100] for lang in {d["lang"] for d in docs}}
+    texts = [d["text"][:80] for d in docs[1::2]]
+    # A made-up label with one short text.
+    few = LanguageModel(samples | {"xx": ["the quick brown fox jumps over the lazy dog and runs away"]}).predict(texts)[0]
+    assert sum(a == b for a, b in zip(few, LanguageModel(samples).predict(texts)[0], strict=True)) >= 0.99 * len(texts)
+
+
 def test_fingerprints_follow_edits(spark):
     texts = [" ".join(words(i, 200)) for i in range(12)] + [None, "", "x"]
     texts.append(texts[3].replace(texts[3][500:506], "edited", 1))

@@ -1,7 +1,8 @@
 """Language identification by cross-parsing.
 
 The parser of a language reads a text as the longest phrases that occur in a sample of
-that language. The fewer phrases a text needs, the closer it is to the language. A suffix
+that language. The fewer bits it takes to name them, the closer the text is to the
+language; naming a phrase of a longer sample takes more. A suffix
 automaton of the sample finds longest matches one character at a time. Its transitions
 are laid out as a table, so that a task parses many stretches of text side by side.
 """
@@ -82,10 +83,11 @@ class LanguageModel:
         self._symbols[0] = 1
         self._count = len(alphabet) + 2
         self.languages = sorted(samples, key=lambda lang: lang.encode())
-        # Equal sample lengths keep a language with more text from always matching longer.
-        length = min((sum(map(len, folded[lang])) for lang in self.languages), default=0)
-        self._tables = [self._table(np.concatenate(folded[lang])[:length]) for lang in self.languages]
-        self._bits = float(np.log2(max(2, length)))
+        parts = [np.concatenate(folded[lang]) for lang in self.languages]
+        self._tables = [self._table(sample) for sample in parts]
+        # A phrase is named by its place in the sample and the letter it breaks off at, so a
+        # language with more text gains nothing from matching longer, nor one with little from cheap places.
+        self._bits = np.array([np.log2(max(2, len(sample))) + np.log2(self._count) for sample in parts])
 
     def _fold(self, text: str) -> np.ndarray:
         """The lower-case letters of a text, with every run of other characters as one 0, and one at the end."""
@@ -133,14 +135,14 @@ class LanguageModel:
         """The language of each text and a score in [0, 1]; ``und`` and 0 for texts without a letter.
 
         The score is 1 minus the bits a character takes when phrases are named by their
-        place in the sample, over the bits of naming every character so. Equal counts go
+        place in the sample, over the bits of naming every character so. Equal bits go
         to the first language by code point.
         """
         if not self.languages or not texts:
             return ["und"] * len(texts), [0.0] * len(texts)
         letters, phrases = self.phrases(texts)
-        best = phrases.argmin(1)
-        rate = phrases.min(1) / np.maximum(1, letters)
+        best = (phrases * self._bits).argmin(1)
+        rate = phrases[np.arange(len(texts)), best] / np.maximum(1, letters)
         known = letters > 0
         names = [self.languages[k] if ok else "und" for k, ok in zip(best.tolist(), known.tolist(), strict=True)]
         return names, np.where(known, np.clip(1 - rate, 0, 1), 0.0).tolist()
