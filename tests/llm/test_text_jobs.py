@@ -152,6 +152,15 @@ def test_fingerprints_follow_edits(spark):
     assert [(r.doc_id, r.first) for r in pairs] == [(15, 3)]
 
 
+def test_near_copies_beside_an_unlike_document_of_their_band(spark):
+    source = random.Random(6)
+    base = source.randbytes(128)
+    prints = [(1, base[:100] + source.randbytes(28)), (2, base), (3, base[:120] + source.randbytes(8)), (4, base)]
+    table = spark.createDataFrame([(i, p.hex()) for i, p in prints], "doc_id long, fingerprint string")
+    found = near_by_bands(table, bands=1, width=1).collect()
+    assert {(r.doc_id, r.first) for r in found} == {(3, 2), (4, 2)}
+
+
 def test_licences_in_ordinary_text(spark):
     plain = [" ".join(words(i, 40)) for i in range(80)]
     docs = table(spark, plain + [None, ""])

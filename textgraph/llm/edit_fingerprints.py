@@ -18,6 +18,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textgraph.llm.components import connected_components
+from textgraph.llm.joins import broadcast_if_small
+from textgraph.llm.similarity_join import joining_links, tile_companies, whole_runs
 from textgraph.llm.text import slices
 from textgraph.session import cut_lineage
 from textgraph.sources.tables import read_table
@@ -162,28 +165,51 @@ def fingerprint_edits(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     return with_next(docs, id, text).mapInArrow(_fingerprint, schema).withColumnRenamed("id", id)
 
 
-def near_by_bands(prints: DataFrame, id: str = "doc_id", bands: int = 16, width: int = 6, least: float = 0.8) -> DataFrame:
-    """Pairs (``id``, ``first``, ``likeness``) of documents whose fingerprints agree on at least ``least`` of their samples.
+def _compare(least: float):
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the fingerprints of a tile that are alike, enough to join each group."""
+        for batch in whole_runs(batches, 2):
+            keys, tiles, ids = (batch.column(k).to_numpy() for k in range(3))
+            prints = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SAMPLES)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])) + 1
+            found: list[tuple[int, int]] = []
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)], strict=True):
+
+                def alike(i: int, later: np.ndarray, group=prints[a:b]) -> np.ndarray:
+                    return later[likeness(group[later], group[i]) >= least]
+
+                found += [(a + i, a + j) for i, j in joining_links(b - a, alike)]
+            if found:
+                first, other = np.array(found).T
+                columns = [pa.array(ids[other]), pa.array(ids[first]), pa.array(likeness(prints[other], prints[first]))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "first", "likeness"])
+
+    return compare
+
+
+def near_by_bands(prints: DataFrame, id: str = "doc_id", bands: int = 26, width: int = 8, least: float = 0.8) -> DataFrame:
+    """Pairs (``id``, ``first``, ``likeness``) that join documents whose fingerprints agree on at least ``least`` of their samples.
 
     ``prints`` has an id and a ``fingerprint``. A band is ``width`` samples drawn over the
-    fingerprint; documents equal in one are compared with the smallest id of the band, so
-    a group of copies gives pairs in proportion to its size.
+    fingerprint; all documents equal in one are compared, but a pair that others already
+    join is left out, so a group gives pairs in proportion to its size. Equal fingerprints
+    are joined through their smallest id. Rows without an id are in no pair.
     """
     random = np.random.RandomState(_SEED + 1)
     picks = [random.choice(SAMPLES, width, replace=False).tolist() for _ in range(bands)]
     keys = [F.xxhash64(F.lit(i), *(F.substring("fingerprint", 2 * k + 1, 2) for k in pick)) for i, pick in enumerate(picks)]
-    prints = cut_lineage(prints.select(F.col(id).alias("id"), "fingerprint"))
-    banded = prints.select("id", F.explode(F.array(*keys)).alias("band"))
-    first = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("documents")).filter("documents > 1")
-    pairs = banded.join(first, "band").filter("first < id").select("id", "first").distinct()
-    other = prints.select(F.col("id").alias("first"), F.col("fingerprint").alias("_other"))
-    compared = pairs.join(prints, "id").join(other, "first")
-    halves = F.sequence(F.lit(1), F.lit(2 * SAMPLES - 1), F.lit(2))
-    agree = F.filter(halves, lambda at: F.substring(F.col("fingerprint"), at, F.lit(2)) == F.substring(F.col("_other"), at, F.lit(2)))
-    alike = (F.size(agree) / F.lit(float(SAMPLES))).alias("likeness")
-    return compared.select(F.col("id").alias(id), "first", alike).filter(F.col("likeness") >= least)
+    prints = cut_lineage(prints.select(F.col(id).alias("id"), "fingerprint").filter("id IS NOT NULL"))
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("set_id")))
+    copies = prints.join(firsts, "fingerprint").filter("set_id < id").select("id", F.col("set_id").alias("first"), F.lit(1.0).alias("likeness"))
+    tiled = tile_companies(firsts.select(F.explode(F.array(*keys)).alias("key"), "set_id")).join(firsts, "set_id")
+    tiled = tiled.select("key", "tile", "set_id", F.unhex("fingerprint").alias("fingerprint"))
+    tiled = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "set_id")
+    pairs = tiled.mapInArrow(_compare(least), "id long, first long, likeness double").filter("first < id")
+    return copies.unionByName(pairs).distinct().withColumnRenamed("id", id)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return fingerprint_edits(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    """Fingerprints of all documents and of their edited texts, and ``near_group``, the smallest id among a document's near copies."""
+    prints = cut_lineage(fingerprint_edits(read_table(spark, tables_dir, "documents", ["doc_id", "text"])))
+    groups = connected_components(near_by_bands(prints), "doc_id", "first").toDF("doc_id", "_group")
+    return prints.join(broadcast_if_small(groups), "doc_id", "left").withColumn("near_group", F.coalesce("_group", "doc_id")).drop("_group")

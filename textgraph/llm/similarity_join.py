@@ -123,7 +123,7 @@ def _blocks(size: int, percent: int, lower: bool):
     return cut
 
 
-def _runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
     """The rows of sorted batches, regrouped so that rows equal in the first ``keys`` columns stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -194,7 +194,7 @@ def _chunk(keys: np.ndarray, sets: np.ndarray, chunk: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets), pa.array(np.full(len(keys), chunk))], ["key", "set_id", "chunk"])
 
 
-def _forest(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+def joining_links(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Links that join whatever ``matches`` joins: it gets an item and later items not yet joined to it."""
     label, links = np.arange(count), []
     for i in range(count - 1):
@@ -210,7 +210,7 @@ def _compare_sketches(percent: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between sets of a tile that their sketches do not rule out."""
         limits = _Limits(percent)
-        for batch in _runs(batches, 2):
+        for batch in whole_runs(batches, 2):
             keys, tiles, sets, sizes = (batch.column(k).to_numpy() for k in range(4))
             cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])) + 1
             sketches = batch.column(4).to_pylist()
@@ -231,7 +231,7 @@ def _compare_sketches(percent: int):
                         near[some] = differ <= limits.differ(n[later[some]] + n[i])
                     return later[near]
 
-                found += [(sets[a + i], sets[a + j]) for i, j in _forest(b - a, close)]
+                found += [(sets[a + i], sets[a + j]) for i, j in joining_links(b - a, close)]
             if found:
                 yield _pairs(found)
 
@@ -253,7 +253,7 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 def _verify(percent: int):
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between documents of a tile whose sets are as similar as asked, enough to join each group."""
-        for batch in _runs(batches, 2):
+        for batch in whole_runs(batches, 2):
             groups, tiles, ids = (batch.column(k).to_numpy() for k in range(3))
             cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (tiles[1:] != tiles[:-1])) + 1
             lists = batch.column(3)
@@ -278,7 +278,7 @@ def _verify(percent: int):
                     mark[sets[i]] = False
                     return later[100 * common >= percent * (n[later] + n[i] - common)]
 
-                found += [(ids[a + order[i]], ids[a + order[j]]) for i, j in _forest(b - a, similar)]
+                found += [(ids[a + order[i]], ids[a + order[j]]) for i, j in joining_links(b - a, similar)]
             if found:
                 yield _pairs(found)
 
@@ -304,6 +304,15 @@ def _tiles(chunk: Column, chunks: Column) -> Column:
     return F.explode(both)
 
 
+def tile_companies(blocks: DataFrame) -> DataFrame:
+    """``key``, ``tile`` and ``set_id``: every two sets that share a key of ``blocks`` (key, set_id) meet in a tile."""
+    ordered = blocks.repartition("key").sortWithinPartitions("key", "set_id")
+    shared = cut_lineage(ordered.mapInArrow(_shared, "key long, set_id long, chunk long").distinct())
+    large = cut_lineage(shared.filter("chunk > 0").groupBy("key").agg((F.max("chunk") + 1).alias("chunks")))
+    chunked = shared.join(broadcast_if_small(large), "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1).cast("long")))
+    return chunked.select("key", _tiles(F.col("chunk"), F.col("chunks")).alias("tile"), "set_id")
+
+
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """Per document: ``n_shingles``, the size of its set, and ``component_id``, the smallest id that links lead to.
 
@@ -320,11 +329,7 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
     sets = cut_lineage(sets)
 
     blocks = rows.mapInArrow(_blocks(size, percent, lower), "key long, set_id long")
-    ordered = blocks.repartition("key").sortWithinPartitions("key", "set_id")
-    shared = cut_lineage(ordered.mapInArrow(_shared, "key long, set_id long, chunk long").distinct())
-    large = cut_lineage(shared.filter("chunk > 0").groupBy("key").agg((F.max("chunk") + 1).alias("chunks")))
-    chunked = shared.join(broadcast_if_small(large), "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1).cast("long")))
-    tiled = chunked.select("key", _tiles(F.col("chunk"), F.col("chunks")).alias("tile"), "set_id").join(sets, "set_id")
+    tiled = tile_companies(blocks).join(sets, "set_id")
     tiled = tiled.select("key", "tile", "set_id", "n", "sketch").repartition("key", "tile").sortWithinPartitions("key", "tile", "set_id")
     clusters = connected_components(tiled.mapInArrow(_compare_sketches(percent), "a long, b long"))
 
