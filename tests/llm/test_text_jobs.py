@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import random
+import textwrap
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,15 @@ def test_licences_in_ordinary_text(spark):
     texts = [f"{plain[-1]}\n{text}" for _, text in notices] + ["a driving license and permission to go", None]
     found = {r.doc_id: (r.paragraph, r.family) for r in find_licenses(table(spark, texts), model).collect()}
     assert found == {i: (1, family) for i, (family, _) in enumerate(notices)}
+
+
+def test_wrapped_licences(spark):
+    model = train_classifier(table(spark, [" ".join(words(i, 40)) for i in range(80)]))
+    headers = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    }
+    texts = [f"Copyright (c) the makers\n\n{textwrap.fill(header, 78)}\n\nother words" for header in headers.values()]
+    found = find_licenses(table(spark, texts), model).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == list(enumerate(headers))
