@@ -182,3 +182,16 @@ def test_wrapped_licences(spark):
     texts = [f"Copyright (c) the makers\n\n{textwrap.fill(header, 78)}\n\nother words" for header in headers.values()]
     found = find_licenses(table(spark, texts), model).collect()
     assert sorted((r.doc_id, r.family) for r in found) == list(enumerate(headers))
+
+
+def test_licences_with_like_notices(spark):
+    model = train_classifier(table(spark, [" ".join(words(i, 40)) for i in range(80)]))
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "You may copy it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": ["GPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Licensed under the Apache License, Version 1.1.": [],
+    }
+    found = find_licenses(table(spark, list(texts)), model).collect()
+    assert [sorted(r.family for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
