@@ -39,7 +39,7 @@ def test_repairs_are_the_cheapest_and_first():
 
 def test_long_conversations_are_repaired_like_short_ones():
     source = random.Random(1)
-    for length in [*range(12), 30, 60, 90]:
+    for length in [*range(12), 30, 60, 64]:
         for _ in range(20):
             pattern = "".join(source.choices("suaoXUAS", [1, 6, 6, 1, 2, 1, 1, 1], k=length))
             assert turns._align_long(pattern) == repair_pattern(pattern), pattern

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 3, 4, 3, 3
 # Conversations of more turns are aligned with all lengths at once, as their bands would grow with the square.
-LONG = 400
+LONG = 64
 # Alignments that a task remembers, by the pattern of turns.
 REMEMBERED = 100_000
 _FAR = 1 << 60
