@@ -115,22 +115,22 @@ def _find_stretches(size: int):
     return find
 
 
-def _take_out(size: int):
+def _take_out(size: int, text: str):
     """The bytes of the wanted stretches; where an anchor has too many, a row for each of their strings, under its hash."""
 
     def take(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
-        for batch in slices(batches):
+        for batch in slices(batches, text):
             rows: list[tuple[int, int, int, bytes | None]] = []
-            texts = text_bytes(batch.column("text"))
-            for text, id, wanted in zip(texts, batch.column("id").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-                checksum = _checksum(text)
+            texts = text_bytes(batch.column(text))
+            for value, id, wanted in zip(texts, batch.column("_id").to_pylist(), batch.column("_wanted").to_pylist(), strict=True):
+                checksum = _checksum(value)
                 for stretch in wanted:
                     place = stretch["place"]
                     if place >> 38 << 38 != checksum:
                         continue
                     start, count = place >> 7 & 0x7FFFFFFF, place & _COUNT
-                    piece = text[start : start + count - 1 + size]
+                    piece = value[start : start + count - 1 + size]
                     if not stretch["many"]:
                         rows.append((stretch["anchor"], id, place, piece))
                         continue
@@ -278,9 +278,9 @@ def _merge_anchors(size: int):
     return find
 
 
-def repeated_places(docs: DataFrame, id: str, text: str, size: int) -> DataFrame:
-    """Per id with repeats: ``places``, the stretches of strings that start earlier too."""
-    rows = docs.select(F.coalesce(F.col(id), F.lit(_LAST)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+def repeated_places(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """Per ``_id`` with repeats: ``_places``, the stretches of strings that start earlier too."""
+    rows = docs.select(F.col("_id").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     stretches = rows.mapInArrow(_find_stretches(size), "anchor long, content long, id long, place long").repartition("anchor")
     own, all_of_anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
     at = F.struct("id", "place")
@@ -291,11 +291,12 @@ def repeated_places(docs: DataFrame, id: str, text: str, size: int) -> DataFrame
         (F.count_if(~copy).over(all_of_anchor) > STRETCHES).alias("many"),
     )
     found = cut_lineage(judged.filter("copy OR differ"))
-    wanted = found.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("place", "anchor", "many")).alias("wanted"))
-    taken = rows.join(wanted, "id").mapInArrow(_take_out(size), "anchor long, id long, place long, stretch binary")
+    wanted = found.filter("NOT copy").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("place", "anchor", "many")).alias("_wanted"))
+    taken = docs.join(wanted, "_id").mapInArrow(_take_out(size, text), "anchor long, id long, place long, stretch binary")
     in_order = taken.repartition("anchor").sortWithinPartitions("anchor", "id", "place")
     merged = in_order.mapInArrow(_merge_anchors(size), "id long, place long")
-    return found.filter("copy").select("id", "place").unionByName(merged).groupBy("id").agg(F.collect_list("place").alias("places"))
+    every = found.filter("copy").select("id", "place").unionByName(merged)
+    return every.groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("_places"))
 
 
 def _cut(size: int, text: str):
@@ -313,7 +314,7 @@ def _cut(size: int, text: str):
                 kept.append(b"".join(value[a:b] for a, b in zip(stay[::2], stay[1::2], strict=True)))
                 removed.append(len(value) - len(kept[-1]))
                 spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-            names = [name for name in batch.schema.names if name != "_places"]
+            names = [name for name in batch.schema.names if name not in ("_id", "_places")]
             results = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, span_type), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *results], [*names, "n_bytes", "n_removed", "removed_spans", "kept_bytes"])
 
@@ -332,9 +333,10 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text
     id are documents of their own, in the order of a checksum. An empty table gives no
     rows, and input columns that bear the name of a result are replaced.
     """
-    docs = docs.drop("n_bytes", "n_removed", "removed_spans", "kept_bytes", "_id", "_places")
-    found = repeated_places(docs, id, text, size).select(F.col("id").alias("_id"), F.col("places").alias("_places"))
-    marked = docs.join(found, F.coalesce(F.col(id), F.lit(_LAST)) == F.col("_id"), "left").drop("_id")
+    docs = docs.drop("n_bytes", "n_removed", "removed_spans", "kept_bytes", "_id", "_places", "_wanted")
+    # Both joins with the texts take all columns, so that Spark shuffles the texts once for the two.
+    keyed = docs.withColumn("_id", F.coalesce(F.col(id).cast("long"), F.lit(_LAST)))
+    marked = keyed.join(repeated_places(keyed, text, size), "_id", "left")
     results = T.StructType.fromDDL("n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary")
     return marked.mapInArrow(_cut(size, text), T.StructType(docs.schema.fields + results.fields))
 
