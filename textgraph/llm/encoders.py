@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # Words a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 # The tokenizer's own records of an encoding take kilobytes a word.
 ENCODED_AT_ONCE = 5_000
 
@@ -69,11 +69,13 @@ class WordEncoder:
     def __init__(self, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._encoder = Tokenizer.from_str(model.decode())
-        vocabulary = self._encoder.get_vocab(with_added_tokens=False)
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self._encoder.get_vocab_size())]
+        # The model sees each byte of a text as a letter.
+        as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._as_bytes = {point: as_letters(chr(point))[0][0] for point in range(0x80, 0x100)}
         self._words: dict[bytes, bytes] = {}
         self._stems: dict[str, bytes] = {}
 
@@ -105,9 +107,7 @@ class WordEncoder:
                 others.add(text)
             stems.append(stem)
             marks.append(mark)
-        new = list(new)
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            self._learn_stems(new[at : at + ENCODED_AT_ONCE])
+        self._learn_stems(list(new))
         missing = [text for text in others if text not in self._stems]
         for at in range(0, len(missing), ENCODED_AT_ONCE):
             some = missing[at : at + ENCODED_AT_ONCE]
@@ -117,8 +117,7 @@ class WordEncoder:
         self._words.update(zip(words, ids, strict=True))
 
     def _learn_stems(self, stems: list[str]) -> None:
-        # Encoded as one text, which is faster; each stem's last token is marked as the end of a word.
-        ids = np.array(self._encoder.encode(" ".join(stems), add_special_tokens=False).ids, "<u4")
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4 if len(ids) else []
-        data = ids.tobytes()
-        self._stems.update((stem, data[a:b]) for stem, a, b in zip(stems, [0, *ends[:-1]], ends, strict=True))
+        # A word of lower-case letters is a single piece to the tokenizer's model, which is asked directly.
+        tokenize, ids = self._encoder.model.tokenize, self._id_bytes
+        for stem in stems:
+            self._stems[stem] = b"".join([ids[token.id] for token in tokenize(stem.translate(self._as_bytes))])

@@ -27,8 +27,10 @@ from textgraph.sources.tables import read_table
 BATCH_WINDOWS = 256
 # Very short texts would make far more pieces than windows, and differencing keeps a row of windows for each.
 BATCH_PIECES = 4096
+# Sizes for each part, the smallest ones, that differencing places one by one.
+SINGLE = 2
 END_OF_TEXT = 1
-PIECE_FIELDS = "start long, length long, token_ids array<int>, doc_tokens long, sequence_id long, offset long"
+PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def differencing_partition(sizes: list[int], parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,14 +38,22 @@ def differencing_partition(sizes: list[int], parts: int) -> tuple[np.ndarray, np
 
     Every size starts as a partition with all other parts empty. The two partitions
     with the widest gap between their fullest and emptiest parts are merged, the fullest
-    of one onto the emptiest of the other, until one is left.
+    of one onto the emptiest of the other, until one is left. Merging the largest sizes
+    first gives each a part of its own, until all parts are filled; such partitions are
+    made at once, but for those of the smallest sizes, which even out the rest one by one.
     """
     # A partition holds its parts' sums in ascending order and, for each, a node of the merge tree.
     heap: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-    for i, size in enumerate(sizes):
+    all_sizes = np.array(sizes, np.int64)
+    falling = np.argsort(-all_sizes, kind="stable")
+    single = max(0, len(sizes) // parts - SINGLE) * parts
+    for at in range(0, single, parts):
+        nodes = falling[at : at + parts][::-1]
+        heap.append((int(all_sizes[nodes[0]] - all_sizes[nodes[-1]]), int(nodes[0]), all_sizes[nodes], nodes))
+    for i in falling[single:].tolist():
         sums, nodes = np.zeros(parts, np.int64), np.full(parts, -1)
-        sums[-1], nodes[-1] = size, i
-        heap.append((-size, i, sums, nodes))
+        sums[-1], nodes[-1] = sizes[i], i
+        heap.append((-sizes[i], i, sums, nodes))
     heapq.heapify(heap)
     children, base = [], len(sizes)
     while len(heap) > 1:
@@ -88,7 +98,7 @@ def _pieces(length: int, window: int, piece_tokens: int) -> tuple[list[tuple[int
     return [(at, window) for at in range(0, whole, window)], [(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
-def _pack(model: bytes, keep: list[str], window: int, piece_tokens: int, end_id: int):
+def _pack(model: bytes, keep: list[str], window: int, piece_tokens: int, end_id: int, with_ids: bool):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(model)
         # Windows are numbered within the task; the high bits are the task's partition.
@@ -98,16 +108,15 @@ def _pack(model: bytes, keep: list[str], window: int, piece_tokens: int, end_id:
 
         def batch_of(rows: list[tuple], placed: list[tuple[int, int]]) -> pa.RecordBatch:
             columns = [pa.array([r[0][k] for r in rows], types[k]) for k in range(len(keep))]
-            ids = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum([r[2] for r in rows]))), pa.int32()),
-                pa.array(np.concatenate([r[3] for r in rows]).astype(np.int32)),
-            )
-            longs = [[r[1] for r in rows], [r[2] for r in rows], [r[4] for r in rows], *zip(*placed, strict=True)]
-            start, length, total, sequence, offset = (pa.array(x, pa.int64()) for x in longs)
-            return pa.RecordBatch.from_arrays(
-                [*columns, start, length, ids, total, sequence, offset],
-                [*keep, "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"],
-            )
+            sums = [zlib.crc32(r[3]) for r in rows]
+            longs = [[r[1] for r in rows], [r[2] for r in rows], sums, [r[4] for r in rows], *zip(*placed, strict=True)]
+            columns += [pa.array(x, pa.int64()) for x in longs]
+            names = [*keep, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+            if with_ids:
+                ends = pa.array(np.concatenate(([0], np.cumsum([r[2] for r in rows]))), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate([r[3] for r in rows]).view(np.int32))))
+                names.append("token_ids")
+            return pa.RecordBatch.from_arrays(columns, names)
 
         def flush_full() -> pa.RecordBatch:
             first = state["next"]
@@ -133,7 +142,7 @@ def _pack(model: bytes, keep: list[str], window: int, piece_tokens: int, end_id:
             types = [batch.column(name).type for name in keep]
             values = list(zip(*(batch.column(name).to_pylist() for name in keep), strict=True)) if keep else [()] * batch.num_rows
             for row, found in zip(values, encoder.ids(text_bytes(batch.column("_text"))), strict=True):
-                ids = np.append(found, np.uint32(end_id))
+                ids = np.append(found, np.uint32(end_id)).astype("<u4", copy=False)
                 whole, left = _pieces(len(ids), window, piece_tokens)
                 full += [(row, at, n, ids[at : at + n], len(ids)) for at, n in whole]
                 for at, n in left:
@@ -160,36 +169,26 @@ def pack_windows(
     window: int = 2048,
     piece_tokens: int = 512,
     end_id: int = END_OF_TEXT,
+    with_ids: bool = True,
 ) -> DataFrame:
     """One row per piece: the ``keep`` columns of its document, where it lies there and in which window.
 
     ``start`` counts the document's tokens before the piece, ``doc_tokens`` all of them
     with the closing ``end_id``; ``offset`` is the piece's place in window
-    ``sequence_id``, without gaps from 0. Null and empty texts give the closing token
+    ``sequence_id``, without gaps from 0. ``ids_crc32`` is the CRC-32 of the piece's token
+    ids as little-endian 32-bit numbers; the ids themselves are ``token_ids``, unless
+    ``with_ids`` is false. Null and empty texts give the closing token
     alone. Repeated rows are packed like any others, an empty table gives no pieces, and
     input columns outside ``keep`` are left behind.
     """
     model, _ = read_model(model_path)
     rows = docs.select(*keep, F.col(text).alias("_text"))
     fields = [docs.schema[name] for name in keep]
-    schema = T.StructType(fields + T.StructType.fromDDL(PIECE_FIELDS).fields)
-    return rows.mapInArrow(_pack(model, list(keep), window, piece_tokens, end_id), schema)
-
-
-def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("token_ids")
-        ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *batch.column("length").to_pylist()])
-        sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends, ends[1:], strict=False)]
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "token_ids"}
-        yield pa.RecordBatch.from_pydict(columns | {"ids_crc32": pa.array(sums, pa.int64())})
+    schema = T.StructType(fields + T.StructType.fromDDL(PIECE_FIELDS + ", token_ids array<int>" * with_ids).fields)
+    return rows.mapInArrow(_pack(model, list(keep), window, piece_tokens, end_id, with_ids), schema)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into windows of 2,048 tokens, with a CRC-32 of each piece's token ids."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    pieces = pack_windows(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir))
-    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long"
-    return pieces.mapInArrow(_checksums, schema).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    return pack_windows(docs, tokenizer_path("word_bpe_49k.json", tokenizer_dir), with_ids=False)

@@ -25,7 +25,7 @@ WINDOW = 50
 _RUN = 8
 _LAST = (1 << 63) - 1
 # Windows a task compares among themselves before it hands them on.
-_HELD = 2_000_000
+_HELD = 500_000
 
 
 class _Windows:

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, so that the arrays made from
 # them stay within a task's memory whatever the batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
