@@ -92,3 +92,61 @@ def link_distances(link_rows: DataFrame, start: str) -> DataFrame:
         return reached
     finally:
         lines.unpersist()
+
+
+def _within_cycles(edges: DataFrame) -> DataFrame:
+    """``edges`` without those of pages that no link leads to or from, taken away until all have both."""
+    count = None
+    while True:
+        last, count = count, edges.count()
+        if count in (0, last):
+            return edges
+        kept = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        edges = cut_lineage(kept.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
+
+
+def _first_above(edges: DataFrame) -> DataFrame:
+    """``id, first``: for each page, the first page by code point that leads to it, itself included."""
+    pages = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    labels = newest = cut_lineage(pages.withColumn("first", F.col("id")))
+    while not newest.isEmpty():
+        passed = edges.join(newest.select(F.col("id").alias("src"), "first"), "src").groupBy("dst").agg(F.min("first").alias("passed"))
+        compared = labels.join(passed.withColumnRenamed("dst", "id"), "id", "left")
+        changed = F.coalesce(F.col("passed") < F.col("first"), F.lit(False))
+        compared = cut_lineage(compared.select("id", F.least("first", "passed").alias("first"), changed.alias("changed")))
+        labels, newest = compared.drop("changed"), compared.where("changed").drop("changed")
+    return labels
+
+
+def link_groups(link_rows: DataFrame) -> DataFrame:
+    """``id, group_id, n_pages``: the groups of pages that can all reach one another over links.
+
+    A group is named after its first page by code point. Pages that cannot lie on a cycle
+    are taken away first. Then each page learns the first page that leads to it. Where
+    that is the page itself, the group is what leads back to it among the pages with the
+    same first one. Links that are left within such a part are gone through again.
+    """
+    links = link_edges(link_rows)
+    pages = links.select(F.col("dst").alias("id")).unionByName(link_rows.select(F.col("src").alias("id"))).distinct()
+    edges, groups = cut_lineage(links.where(F.col("src") != F.col("dst")).distinct()), None
+    while not (edges := _within_cycles(edges)).isEmpty():
+        labels = _first_above(edges)
+        first_of = {end: labels.select(F.col("id").alias(end), F.col("first").alias(f"{end}_first")) for end in ("src", "dst")}
+        inside = edges.join(first_of["src"], "src").join(first_of["dst"], "dst").where("src_first = dst_first")
+        inside = cut_lineage(inside.select("src", "dst", F.col("src_first").alias("first")))
+        members = newest = cut_lineage(labels.where("id = first"))
+        while not newest.isEmpty():
+            leading = inside.join(newest.select(F.col("id").alias("dst")), "dst", "left_semi").select(F.col("src").alias("id"), "first").distinct()
+            newest = cut_lineage(leading.join(members, "id", "left_anti"))
+            members = cut_lineage(members.unionByName(newest))
+        groups = members if groups is None else groups.unionByName(members)
+        done = members.select("id")
+        rest = inside.join(done.withColumnRenamed("id", "src"), "src", "left_anti").join(done.withColumnRenamed("id", "dst"), "dst", "left_anti")
+        edges = cut_lineage(rest.select("src", "dst"))
+    if groups is None:
+        return pages.select("id", F.col("id").alias("group_id"), F.lit(1).cast("long").alias("n_pages"))
+    sizes = groups.groupBy("first").agg(F.count(F.lit(1)).alias("n"))
+    named = groups.join(sizes, "first").select("id", "first", "n")
+    return pages.join(named, "id", "left").select(
+        "id", F.coalesce("first", "id").alias("group_id"), F.coalesce("n", F.lit(1)).cast("long").alias("n_pages")
+    )

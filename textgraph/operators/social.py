@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.session import cut_lineage
@@ -65,6 +65,50 @@ def common_friends(edges: DataFrame) -> DataFrame:
     return pairs.join(shared, ["a", "b"], "left").select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n_common"))
 
 
+def friendships(edges: DataFrame) -> DataFrame:
+    """``id, friend``: every two different people that an edge links, once from each side."""
+    ways = [F.struct(F.col(a).alias("id"), F.col(b).alias("friend")) for a, b in (("src", "dst"), ("dst", "src"))]
+    return edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(*ways))).distinct()
+
+
+def friend_cores(edges: DataFrame) -> DataFrame:
+    """``id, n_friends, core``: the largest k for which a person is in a set where all have k friends within it.
+
+    Everyone starts from their number of friends. Each round lowers a person's value to
+    the largest k for which k friends have values of k or more, until no value changes.
+    A round adds up how many friends have each value, so no friend list is gathered.
+    Values settle after a few rounds in common networks; a long chain of people takes as
+    many rounds as half its length.
+    """
+    known = cut_lineage(friendships(edges))
+    friends = cut_lineage(known.groupBy("id").agg(F.count(F.lit(1)).alias("n_friends")))
+    cores, total = friends.withColumnRenamed("n_friends", "core"), None
+    by_value = Window.partitionBy("id").orderBy(F.desc("value"))
+    while True:
+        values = known.join(cores.select(F.col("id").alias("friend"), F.col("core").alias("value")), "friend")
+        counts = values.groupBy("id", "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select("id", F.least("value", F.sum("n").over(by_value)).alias("core"))
+        cores = cut_lineage(reached.groupBy("id").agg(F.max("core").alias("core")))
+        last, total = total, cores.agg(F.sum("core")).first()[0]
+        if total == last:
+            return friends.join(cores, "id")
+
+
+def nearby_incidents(incidents: DataFrame, days: int = 30) -> DataFrame:
+    """``a_id, b_id, city, days``: pairs of incidents in one city whose dates lie at most ``days`` apart.
+
+    Dates fall into spans of ``days``, so the two of a pair are in the same span or in
+    neighbouring ones, and the pairs come from a join on city and span.
+    """
+    dated = incidents.where(F.col("incident_date").isNotNull() & F.col("city").isNotNull())
+    span = F.floor(F.unix_date("incident_date") / max(1, days))
+    first = dated.select("city", span.alias("span"), F.col("incident_date").alias("a_date"), F.col("line_id").alias("a"))
+    later = dated.select("city", F.explode(F.array(span, span - 1)).alias("span"), F.col("incident_date").alias("b_date"), F.col("line_id").alias("b"))
+    apart = F.datediff("b_date", "a_date")
+    pairs = first.join(later, ["city", "span"]).where(apart.between(0, days) & ((apart > 0) | (F.col("a") < F.col("b"))))
+    return pairs.select(F.least("a", "b").alias("a_id"), F.greatest("a", "b").alias("b_id"), "city", apart.alias("days"))
+
+
 def neighbour_share(edges: DataFrame, flagged: DataFrame) -> DataFrame:
     """``id, degree, flagged, share`` for every source with at least one edge.
 

@@ -197,3 +197,10 @@ FRIEND_GRAPH_PAGERANK_SQL = ranks_sql(f"SELECT src, [dst] AS targets FROM ({FRIE
 FRIEND_GRAPH_TELEPORT_PAGERANK_SQL = ranks_sql(
     f"SELECT src, [dst] AS targets FROM ({FRIEND_EDGES_SQL})", teleport=True
 )
+
+NEARBY_INCIDENTS_SQL = f"""
+WITH single AS (SELECT line, min(line_id) AS line_id FROM incident_lines GROUP BY line),
+dated AS (SELECT i.* FROM ({INCIDENTS_SQL}) AS i JOIN single USING (line_id) WHERE incident_date IS NOT NULL)
+SELECT a.line_id AS a_id, b.line_id AS b_id, a.city, abs(a.incident_date - b.incident_date)::INTEGER AS days
+FROM dated AS a JOIN dated AS b ON a.city = b.city AND a.line_id < b.line_id AND abs(a.incident_date - b.incident_date) <= 30
+"""

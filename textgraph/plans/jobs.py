@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from textgraph.operators import links, logs, matrix, social, words
 from textgraph.operators import pagerank as pr
 from textgraph.functions.text import strip_whitespace
+from textgraph.operators.quantiles import add_batches, quantiles
 from textgraph.operators.sampling import hit_rate, in_unit_circle
 from textgraph.session import cut_lineage, describe_files, path_exists, scratch_path, stable_path
 from textgraph.sources import parsers, rank_text
@@ -127,6 +129,17 @@ def run_pi_estimate(spark: SparkSession, input_path: str) -> DataFrame:
     return hit_rate(spark.read.parquet(input_path).select("x", "y"), in_unit_circle(), 4.0)
 
 
+def run_draw_quantiles(
+    spark: SparkSession, input_path: str, summaries_path: str, at: Sequence[float] = (0.05, 0.25, 0.5, 0.75, 0.95)
+) -> DataFrame:
+    """Approximate quantiles of x and y, per batch and overall, from one stored summary for each batch.
+
+    Batches that ``summaries_path`` already has are not read again.
+    """
+    draws = spark.read.parquet(input_path).select("batch", "x", "y")
+    return quantiles(add_batches(draws, ["x", "y"], summaries_path), ["x", "y"], at)
+
+
 # -- matrices --------------------------------------------------------------------------
 
 
@@ -197,6 +210,29 @@ def run_accomplice_pairs(
     return social.named_together(parsed.rows)
 
 
+def run_nearby_incidents(
+    spark: SparkSession, input_path: str, quarantine_path: str, days: int = 30, input_format: str = "parquet"
+) -> DataFrame:
+    """Pairs of incidents in one city at most ``days`` apart; lines with the same text are one incident.
+
+    Lines without the right fields go to ``<quarantine_path>/lines`` and those without a
+    real date to ``<quarantine_path>/dates``.
+    """
+    lines = read_input(spark, input_path, input_format)
+    parsed = parsers.parse_incidents(lines)
+    _write_quarantine(parsed.quarantine, f"{quarantine_path}/lines")
+    _write_quarantine(social.bad_dates(parsed.rows), f"{quarantine_path}/dates")
+    single = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    return social.nearby_incidents(parsers.parse_incidents(single).rows, days)
+
+
+def run_friend_cores(spark: SparkSession, input_path: str, quarantine_path: str, input_format: str = "parquet") -> DataFrame:
+    """How deep in the friendship network everyone sits, invalid lines quarantined."""
+    parsed = parsers.parse_friend_edges(read_input(spark, input_path, input_format))
+    _write_quarantine(parsed.quarantine, quarantine_path)
+    return social.friend_cores(parsed.rows)
+
+
 # -- link ranks ------------------------------------------------------------------------
 
 
@@ -241,6 +277,11 @@ def run_link_distances(spark: SparkSession, input_path: str, start: str = "1", i
     return links.link_distances(parsers.parse_link_lines(read_input(spark, input_path, input_format)), start)
 
 
+def run_link_groups(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
+    """The groups of pages that can all reach one another by following links."""
+    return links.link_groups(parsers.parse_link_lines(read_input(spark, input_path, input_format)))
+
+
 # -- the jobs over a folder of tables --------------------------------------------------------
 
 
@@ -289,6 +330,18 @@ def at_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearby_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of incidents in one city within 30 days, invalid lines quarantined."""
+    return run_nearby_incidents(
+        spark, table_path(tables_dir, "incident_lines"), scratch_path(spark, "quarantine-incident-lines")
+    )
+
+
+def draw_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly the draws are spread: quantiles of x and y per run and overall."""
+    return run_draw_quantiles(spark, table_path(tables_dir, "draws"), scratch_path(spark, "draw-summaries"))
+
+
 def pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten plain rounds over the link file, rank lines written to a new folder."""
     return run_pagerank(spark, table_path(tables_dir, "link_lines"), scratch_path(spark, "ranks"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textgraph.operators import logs, words
+from textgraph.operators import log_times, logs, words
 from textgraph.plans.sql_common import MESSAGE_SQL, TAB_SQL, count_words_sql, top_k_sql
 from textgraph.sources.tables import read_table, write_quarantine
 
@@ -69,6 +69,21 @@ def log_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.distinct_records(_logs(spark, tables_dir))
 
 
+def log_last_error_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every record, the latest earlier error of its host, which may explain it."""
+    return log_times.last_errors(_logs(spark, tables_dir, "log_id", "host", "logged_at", "line"))
+
+
+def log_sessions_job(spark: SparkSession, tables_dir: str, pause: str = log_times.PAUSE) -> DataFrame:
+    """The sessions of activity of every host, parted by pauses of half an hour or more."""
+    return log_times.log_sessions(_logs(spark, tables_dir, "host", "logged_at"), pause)
+
+
+def log_volume_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines by host, level and hour, with all subtotals and the grand total."""
+    return log_times.log_volumes(_logs(spark, tables_dir, "host", "logged_at", "line"))
+
+
 # -- expected-result SQL -----------------------------------------------------------------------
 
 SELECTED_SQL = "starts_with(line, 'I')"
@@ -117,3 +132,32 @@ SELECT count(*)::BIGINT AS n_selected,
        count_if({HAS_TAB_SQL} AND contains({MESSAGE_SQL}, 'Spark'))::BIGINT AS n_matches
 FROM log_lines WHERE {SELECTED_SQL}
 """
+
+LEVEL_SQL = f"CASE WHEN {HAS_TAB_SQL} THEN split_part(line, {TAB_SQL}, 1) END"
+
+LAST_ERRORS_SQL = f"""
+WITH errors AS (
+  SELECT host, logged_at, max(log_id) AS id FROM log_lines
+  WHERE {LEVEL_SQL} = 'ERROR' AND host IS NOT NULL AND logged_at IS NOT NULL GROUP BY ALL
+)
+SELECT r.log_id, e.id AS error_id, e.logged_at AS error_at
+FROM ({DISTINCT_RECORDS_SQL}) AS r ASOF LEFT JOIN errors AS e ON r.host = e.host AND r.logged_at > e.logged_at
+"""
+
+LOG_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT host, logged_at,
+         coalesce(logged_at >= lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at) + INTERVAL 30 MINUTE, true) AS begins
+  FROM log_lines WHERE host IS NOT NULL AND logged_at IS NOT NULL
+), numbered AS (
+  SELECT host, logged_at, count_if(begins) OVER (PARTITION BY host ORDER BY logged_at) AS session FROM marked
+)
+SELECT host, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*)::BIGINT AS n
+FROM numbered GROUP BY host, session
+"""
+
+LOG_VOLUMES_SQL = f"""
+SELECT host, level, hour, grouping(host) = 1 AS all_hosts, grouping(level) = 1 AS all_levels, grouping(hour) = 1 AS all_hours,
+       count(*)::BIGINT AS n
+FROM (SELECT host, {LEVEL_SQL} AS level, date_trunc('hour', logged_at) AS hour FROM log_lines) GROUP BY CUBE (host, level, hour)
+"""
