@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textgraph.functions.fields import leading_field
-from textgraph.operators import logs, social, words
+from textgraph.operators import log_times, logs, social, words
 from textgraph.operators.sampling import hit_rate, in_unit_circle
 from textgraph.session import list_children
 from textgraph.sources import parsers
@@ -174,6 +174,24 @@ def insert_new_windows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(fresh)
 
 
+def join_sessions(pause: str):
+    """Merge that adds a batch's sessions to the stored ones and joins those that less than ``pause`` parts."""
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return log_times.merge_sessions(stored.unionByName(batch), pause=pause)
+
+    return merge
+
+
+def start_log_sessions(
+    log_lines: DataFrame, table_path: str, checkpoint: str, pause: str = log_times.PAUSE, available_now: bool = False
+) -> StreamingQuery:
+    """Keep ``host, session_start, session_end, n`` current; a late row can lengthen sessions or join two into one."""
+    table = SnapshotTable(log_lines.sparkSession, table_path)
+    sink = UpsertSink(table, lambda batch: log_times.log_sessions(batch, pause), join_sessions(pause))
+    return _start(log_lines.select("host", "logged_at"), sink, checkpoint, "log_sessions", available_now)
+
+
 class NewLogRecords:
     """``foreachBatch`` target that stores the records of a batch which no earlier batch had.
 
