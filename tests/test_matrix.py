@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from textgraph.operators import matrix
@@ -52,3 +53,46 @@ def test_shape_per_tag(spark):
 def test_size_beyond_a_bigint_is_null(spark):
     entries = parse_matrix_entries(lines_df(spark, ["A 9223372036854775807 3 1"])).rows
     assert tuple(matrix.matrix_shape(entries, "A").first()) == (None, 4, 1)
+
+
+def checked_patterns(table, cells, k):
+    """The singular values of ``table`` after checking it against the dense matrix of ``cells`` {(i, j): value}."""
+    rows, columns = sorted({i for i, _ in cells}), sorted({j for _, j in cells})
+    dense = np.zeros((len(rows), len(columns)))
+    for (i, j), value in cells.items():
+        dense[rows.index(i), columns.index(j)] = value
+    found = {}
+    for place, value, side, index, weight in table.collect():
+        found.setdefault((place, value), {}).setdefault(side, {})[index] = weight
+    expected = np.linalg.svd(dense, compute_uv=False)[:k]
+    expected = expected[expected > 1e-6 * max(expected, default=0)]
+    places = sorted(found)
+    assert [place for place, _ in places] == list(range(1, len(expected) + 1))
+    np.testing.assert_allclose([value for _, value in places], expected, rtol=1e-3)
+    u = np.array([[found[place]["row"][i] for i in rows] for place in places])
+    v = np.array([[found[place]["column"][j] for j in columns] for place in places])
+    for vectors in (u, v):
+        np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(places)), atol=1e-3)
+    for (_, value), left, right in zip(places, u, v):
+        assert np.linalg.norm(dense @ right - value * left) <= 0.01 * value
+        assert np.linalg.norm(dense.T @ left - value * right) <= 0.01 * value
+    return expected
+
+
+def test_singular_vectors_of_a_noisy_matrix(spark):
+    random = np.random.default_rng(5)
+    cells = {(int(i) * 10**12, int(j)): float(v) for i, j, v in zip(random.integers(0, 90, 900), random.integers(0, 60, 900), random.normal(0, 1, 900))}
+    entries = [("A", i, j, value / 2) for (i, j), value in cells.items()] * 2 + [("B", 1, 1, 99.0)]
+    table = matrix.singular_vectors(spark.createDataFrame(entries, "matrix string, i long, j long, value double"), "A")
+    assert len(checked_patterns(table, cells, 5)) == 5
+
+
+def test_singular_vectors_of_matrices_of_low_rank(spark):
+    def patterns(cells):
+        entries = [("A", i, j, float(value)) for (i, j), value in cells.items()]
+        return matrix.singular_vectors(spark.createDataFrame(entries, "matrix string, i long, j long, value double"), "A")
+
+    for cells in ({(1, 1): 3, (2, 2): 3, (9, 4): 0}, {(0, 0): 1e-4, (1, 1): 5}, {(i, j): i * j for i in range(4) for j in range(9)}):
+        checked_patterns(patterns(cells), cells, 5)
+    assert patterns({(1, 1): 0}).count() == 0
+    assert patterns({}).count() == 0

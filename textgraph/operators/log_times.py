@@ -53,6 +53,28 @@ def last_errors(logs: DataFrame, level: str = "ERROR") -> DataFrame:
     return found.withColumnsRenamed({"mark_id": "error_id", "mark_at": "error_at"})
 
 
+def recoveries(records: DataFrame, error: str = "ERROR", recovered: str = "INFO") -> DataFrame:
+    """``error_id, host, error_at, info_at``: errors that a ``recovered`` record of the same host follows within an hour, with the earliest.
+
+    ``records`` are ``log_id, host, logged_at, level, is_new``, without nulls in host or
+    time. Of errors and recoveries that are both old nothing is said, so that a later call
+    with more records adds only what these bring.
+    """
+    found = F.when(F.col("level") == recovered, F.struct(F.col("logged_at").alias("at"), "is_new"))
+    rows = records.select("*", hour_start("logged_at").alias("hour"), found.alias("found"))
+    # Backwards in time, so that a row's frame grows from that of the row before.
+    later = F.expr(
+        "min(found) OVER (PARTITION BY host, hour ORDER BY logged_at DESC"
+        " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
+    )
+    next_hour = rows.groupBy("host", (F.col("hour") - F.expr("INTERVAL 1 HOUR")).alias("hour")).agg(F.min("found").alias("next"))
+    errors = rows.withColumn("later", later).where(F.col("level") == error).join(next_hour, ["host", "hour"], "left")
+    errors = errors.withColumn("found", F.coalesce("later", "next"))
+    in_time = F.col("found.at") <= F.col("logged_at") + F.expr("INTERVAL 1 HOUR")
+    told = errors.where(in_time & (F.col("is_new") | F.col("found.is_new")))
+    return told.select(F.col("log_id").alias("error_id"), "host", F.col("logged_at").alias("error_at"), F.col("found.at").alias("info_at"))
+
+
 def merge_sessions(sessions: DataFrame, keys: Sequence[str] = ("host",), pause: str = PAUSE) -> DataFrame:
     """``sessions`` (``keys``, session_start, session_end, n) with those joined that less than ``pause`` parts."""
     in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.functions.ordering import top_k, top_k_per_group, with_position
@@ -98,6 +98,49 @@ def keywords(lines: DataFrame, group: str, k: int = 10, text_col: str = "text")
     return ranked.select(group, "place", "word", "n", "score")
 
 
+def successive_words(lines: DataFrame, group: str, block_lines: int = 4096, text_col: str = "text") -> DataFrame:
+    """``a, b``: every two successive non-empty words of a group, also from one line to the next.
+
+    Lines are in order of ``line_no``, then ``line_id``. Only the first and last word of a line
+    take part in finding its neighbour, within blocks of ``block_lines`` line numbers, and
+    one row for each block links it with the next, so a large group needs no single task.
+    """
+    words = lines.select(group, "line_no", "line_id", F.filter(split_words(text_col), lambda word: word != "").alias("words"))
+    words = words.where(F.size("words") > 0)
+    others = F.size("words") - 1
+    within = F.zip_with(F.slice("words", F.lit(1), others), F.slice("words", F.lit(2), others), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    place = F.struct("line_no", "line_id")
+    ends = words.select(group, F.floor(F.col("line_no") / block_lines).alias("block"), place.alias("place"), F.get("words", F.lit(0)).alias("first"), F.element_at("words", -1).alias("a"))
+    next_line = F.lead("first").over(Window.partitionBy(group, "block").orderBy("place"))
+    blocks = ends.groupBy(group, "block").agg(F.min_by("first", "place").alias("first"), F.max_by("a", "place").alias("a"))
+    next_block = F.lead("first").over(Window.partitionBy(group).orderBy("block"))
+    across = ends.select("a", next_line.alias("b")).unionByName(blocks.select("a", next_block.alias("b")))
+    return words.select(F.inline(within)).unionByName(across.where(F.col("b").isNotNull()))
+
+
+def phrases(pairs: DataFrame, k: int = 100, least: int = 5) -> DataFrame:
+    """``place, a, b, n, score``: the ``k`` pairs whose words stand together far more often than by chance.
+
+    The score is the log-likelihood ratio of the four cells "first word is a or not, second
+    word is b or not", rounded to four decimals. Pairs seen fewer than ``least`` times, or
+    no more often than chance has it, are left out. Ties are settled by a, then b.
+    """
+    counts = cut_lineage(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+    firsts = counts.groupBy("a").agg(F.sum("n").cast("double").alias("_a"))
+    seconds = counts.groupBy("b").agg(F.sum("n").cast("double").alias("_b"))
+    total = counts.agg(F.sum("n").cast("double").alias("_all"))
+    known = counts.where(F.col("n") >= least).join(firsts, "a").join(seconds, "b").crossJoin(F.broadcast(total))
+    n, with_a, with_b, every = (F.col(name) for name in ("n", "_a", "_b", "_all"))
+
+    def cell(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen / (row * column / every))).otherwise(0.0)
+
+    ratio = cell(n, with_a, with_b) + cell(with_a - n, with_a, every - with_b)
+    ratio = ratio + cell(with_b - n, every - with_a, with_b) + cell(every - with_a - with_b + n, every - with_a, every - with_b)
+    scored = known.where(n > with_a * with_b / every).withColumn("score", F.round(2 * ratio, 4))
+    return top_k(scored, k, (F.desc("score"), F.asc("a"), F.asc("b"))).select("place", "a", "b", "n", "score")
+
+
 def word_count_per_file(lines: DataFrame) -> DataFrame:
     """``file, word, n, first_line``: the words of every file and the number of the first line with each.
 

@@ -108,6 +108,12 @@ def book_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.keywords(words.strip_lines(_lines(spark, tables_dir, "book", "line_no", "text")), "book")
 
 
+def book_phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred two-word phrases whose words stand together far more often than by chance."""
+    lines = words.strip_lines(_lines(spark, tables_dir, "book", "line_no", "line_id", "text"))
+    return words.phrases(words.successive_words(lines, "book"))
+
+
 # -- expected-result SQL -----------------------------------------------------------------------
 
 WORD_COUNT_SQL = count_words_sql(BOOK_WORDS_SQL)
@@ -174,3 +180,22 @@ WITH counts AS (
 SELECT book, place, word, n, score
 FROM (SELECT *, row_number() OVER (PARTITION BY book ORDER BY score DESC, word)::INTEGER AS place FROM scored) WHERE place <= 10
 """
+
+BOOK_PHRASES_SQL = f"""
+WITH words AS (
+  SELECT book, line_no, line_id, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+  FROM (SELECT *, string_split({STRIPPED_TEXT_SQL}, ' ') AS words FROM book_lines)
+), pairs AS (
+  SELECT word AS a, lead(word) OVER (PARTITION BY book ORDER BY line_no, line_id, pos) AS b FROM words WHERE word <> ''
+), counts AS (
+  SELECT a, b, count(*)::BIGINT AS n FROM pairs WHERE b IS NOT NULL GROUP BY ALL
+), totals AS (
+  SELECT *, sum(n) OVER (PARTITION BY a)::DOUBLE AS r, sum(n) OVER (PARTITION BY b)::DOUBLE AS c, sum(n) OVER ()::DOUBLE AS t FROM counts
+), cells AS (
+  SELECT a, b, n, unnest([n, r - n, c - n, t - r - c + n]) AS o, unnest([r * c, r * (t - c), (t - r) * c, (t - r) * (t - c)]) / t AS e
+  FROM totals WHERE n >= 5 AND n > r * c / t
+), scored AS (
+  SELECT a, b, n, round(2 * sum(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END), 4) AS score FROM cells GROUP BY ALL
+)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY score DESC, a, b)::INTEGER AS place, a, b, n, score FROM scored) WHERE place <= 100
+"""

@@ -168,6 +168,15 @@ def run_matrix_product(
     return matrix.matrix_product(parsed.rows, left, right)
 
 
+def run_singular_vectors(
+    spark: SparkSession, input_path: str, quarantine_path: str, tag: str = "A", k: int = 5, input_format: str = "parquet"
+) -> DataFrame:
+    """The strongest patterns of matrix ``tag``: its ``k`` largest singular values with their vectors, invalid lines quarantined."""
+    parsed = parsers.parse_matrix_entries(read_input(spark, input_path, input_format))
+    _write_quarantine(parsed.quarantine, quarantine_path)
+    return matrix.singular_vectors(parsed.rows, tag, k)
+
+
 # -- friends ---------------------------------------------------------------------------
 
 
@@ -320,6 +329,13 @@ def matrix_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def matrix_singular_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five strongest patterns of matrix A, invalid lines quarantined."""
+    return run_singular_vectors(
+        spark, table_path(tables_dir, "matrix_lines"), scratch_path(spark, "quarantine-matrix-lines")
+    )
+
+
 def at_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People at risk through their friends, invalid lines of both files quarantined."""
     return run_at_risk(

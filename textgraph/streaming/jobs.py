@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textgraph.functions.fields import leading_field
 from textgraph.operators import log_times, logs, social, words
 from textgraph.operators.sampling import hit_rate, in_unit_circle
-from textgraph.session import list_children
+from textgraph.session import delete_path, list_children
 from textgraph.sources import parsers
 from textgraph.sources.store import SnapshotTable
 from textgraph.streaming.sinks import UpsertSink, add_values, replace_all
@@ -192,6 +192,73 @@ def start_log_sessions(
     return _start(log_lines.select("host", "logged_at"), sink, checkpoint, "log_sessions", available_now)
 
 
+class ErrorRecoveries:
+    """``foreachBatch`` target that finds the errors which the records of a batch recover, or which recover at once.
+
+    Under ``path`` each batch has a folder in ``records``, with its errors and recoveries by
+    day, and one in ``recoveries``, with what it adds to the result; a replay writes both
+    again. Of earlier records only those of days that a record of the batch can match are
+    read. Records so old that no later one can match them are never read again, and those
+    that this object stored are deleted.
+    """
+
+    def __init__(self, path: str, lateness_days: int):
+        self.path, self.lateness = path, F.expr(f"INTERVAL {int(lateness_days)} DAYS")
+        self._last_days: dict[int, str] = {}
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark, hour = batch.sparkSession, F.expr("INTERVAL 1 HOUR")
+        delay_allowed = F.col("logged_at").between(F.col("received_at") - self.lateness, F.col("received_at"))
+        rows = batch.select("log_id", "host", "logged_at", "received_at", leading_field(F.col("line")).alias("level"))
+        rows = rows.where(F.col("host").isNotNull() & delay_allowed & F.col("level").isin("ERROR", "INFO"))
+        new = f"{self.path}/records/batch={epoch_id}"
+        rows.withColumn("day", _day(F.col("logged_at"))).write.mode("overwrite").partitionBy("day").parquet(new)
+        written = spark.read.schema(TIMED_RECORDS).parquet(new)
+        # One row for each day of the batch.
+        near = F.array(_day(F.col("logged_at") - hour), _day(F.col("logged_at") + hour))
+        days = [row[0] for row in written.select(F.explode(near)).distinct().collect()]
+        stored = spark.read.schema(f"{TIMED_RECORDS}, batch long").parquet(f"{self.path}/records")
+        known = stored.where(F.col("day").isin(days) & (F.col("batch") <= epoch_id))
+        found = log_times.recoveries(known.withColumn("is_new", F.col("batch") == epoch_id))
+        found.write.mode("overwrite").parquet(f"{self.path}/recoveries/batch={epoch_id}")
+        self._forget(written, epoch_id)
+
+    def _forget(self, written: DataFrame, epoch_id: int) -> None:
+        oldest_match = _day(F.max("received_at") - self.lateness - F.expr("INTERVAL 1 HOUR"))
+        last_day, oldest = written.agg(F.max("day"), oldest_match).first()
+        if last_day is None:
+            return
+        self._last_days[epoch_id] = last_day
+        for epoch in [epoch for epoch, day in self._last_days.items() if day < oldest]:
+            delete_path(written.sparkSession, f"{self.path}/records/batch={epoch}")
+            del self._last_days[epoch]
+
+
+TIMED_RECORDS = "log_id long, host string, logged_at timestamp_ntz, received_at timestamp_ntz, level string, day string"
+
+
+def _day(at):
+    return F.date_format(at, "yyyy-MM-dd")
+
+
+def start_error_recoveries(
+    log_lines: DataFrame, folder: str, checkpoint: str, lateness_days: int = 4, available_now: bool = False
+) -> StreamingQuery:
+    """Find the ERROR records that an INFO record of the same host follows within an hour; ``read_error_recoveries`` reads them.
+
+    Records have to arrive in order of ``received_at``. Left out are those without host or
+    time, and those logged after they were received or more than ``lateness_days`` before.
+    """
+    columns = log_lines.select("log_id", "host", "logged_at", "received_at", "line")
+    return _start(columns, ErrorRecoveries(folder, lateness_days), checkpoint, "error_recoveries", available_now)
+
+
+def read_error_recoveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``error_id, host, error_at, info_at``: each recovered error once, with the earliest recovery known so far."""
+    found = spark.read.parquet(f"{folder}/recoveries").groupBy("error_id")
+    return found.agg(F.first("host").alias("host"), F.first("error_at").alias("error_at"), F.min("info_at").alias("info_at"))
+
+
 class NewLogRecords:
     """``foreachBatch`` target that stores the records of a batch which no earlier batch had.
 
