@@ -103,6 +103,59 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs).collect()))
 
 
+def targets_step_by_step(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
+    """The targets found by sharing the excess again until no source is above its limit."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = {name: weights[at % len(weights)] for at, name in enumerate(names)}
+    full, left = {}, share * sum(sizes.values())
+    while len(full) < len(names):
+        others = [name for name in names if name not in full]
+        part = left / sum(weight[name] for name in others)
+        above = [name for name in others if part * weight[name] > most * sizes[name]]
+        if not above:
+            return full | {name: part * weight[name] for name in others}
+        full |= {name: most * sizes[name] for name in above}
+        left -= sum(most * sizes[name] for name in above)
+    return full
+
+
+def test_sources_come_near_targets_found_step_by_step(spark):
+    pick = random.Random(9)
+    rows = [(i, "w " * int(pick.paretovariate(1) * 5), pick.choice(["a", "a", "a", "b", "c", "é", None])) for i in range(900)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes, taken, largest = {}, {}, {}
+    for row in found:
+        sizes[row.source] = sizes.get(row.source, 0) + row["size"]
+        taken[row.source] = taken.get(row.source, 0) + row["size"] * row.copies
+        largest[row.source] = max(largest.get(row.source, 0), row["size"])
+        assert 0 <= row.copies <= 2
+    want = targets_step_by_step(sizes)
+    for row in found:
+        assert row.source_size == sizes[row.source] and abs(row.target - want[row.source]) < 1e-6 * want[row.source]
+    assert all(abs(taken[name] - want[name]) <= largest[name] / 2 + 0.01 for name in want)
+
+
+def test_archive_records_follow_the_format(spark, workdir):
+    rows = [(1, "http://a b/\r\nX: 1", "<p>é</p>"), (5, None, "<p>é</p>"), (3, "http://c/", None), (4, "http://d/", "")]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{workdir}/archive", date="2026-03-01T00:00:00Z")
+    read = read_archive(spark, f"{workdir}/archive")
+    assert read.filter("verified").count() == 4
+    found = {}
+    for (record,) in read.select(record_bytes()).collect():
+        head, block = bytes(record).split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Record-ID", "WARC-Type", "WARC-Date", "WARC-Target-URI", "Content-Length"} <= set(fields)
+        assert fields["WARC-Date"] == "2026-03-01T00:00:00Z" and " " not in fields["WARC-Target-URI"]
+        assert block == block[: int(fields["Content-Length"])] + b"\r\n\r\n"
+        found[fields["WARC-Record-ID"]] = (fields["WARC-Type"], fields.get("WARC-Refers-To"))
+    name = "<urn:page:{}>".format
+    assert found == {
+        name(1): ("revisit", name(5)), name(5): ("response", None), name(3): ("revisit", name(4)), name(4): ("response", None),
+    }
+
+
 def test_archive_gives_records_back(spark, workdir):
     html = ["<p>é</p>", "<p>é</p>", None, "", "other"]
     pages = spark.createDataFrame([(i, f"http://a.test/{i}", text) for i, text in enumerate(html)], "page_id long, url string, html string")

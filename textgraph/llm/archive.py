@@ -29,28 +29,33 @@ def sha1_base32(payload: Column) -> Column:
     return F.concat(*(letter for part in range(4) for letter in letters(part)))
 
 
-def _header(record_type: Column, record: Column, refers_to: Column, uri: Column, digest: Column, length: Column) -> Column:
+def _header(date: str, record_type: Column, record: Column, refers_to: Column, uri: Column, digest: Column, length: Column) -> Column:
     """The header block of a WARC record, up to and with its empty line."""
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), record_type),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), record, F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.when(refers_to.isNotNull(), F.concat(F.lit("WARC-Refers-To: <urn:page:"), refers_to, F.lit(">"))),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(uri, r"[\r\n]", " ")),
+        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce(uri, F.concat(F.lit("urn:page:"), record)), r"[\x00-\x20\x7F]", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest),
         F.when(record_type == "revisit", F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
+        F.when(record_type == "response", F.lit("Content-Type: text/html; charset=utf-8")),
         F.concat(F.lit("Content-Length: "), F.when(record_type == "revisit", F.lit("0")).otherwise(length.cast("string"))),
     ]
     return F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF + CRLF)).cast("binary")
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Archive ``pages`` (page_id, url, html) as one WARC record each, under a new folder ``path``.
 
+    ``date`` is the time of capture that every record states, in UTC. It is given and not
+    read from the clock, so that a rerun writes the same records.
+
     Of the records whose payloads are equal and at least ``least_bytes`` long, the one with
     the largest page_id is a response and the others revisit it; shorter payloads make
     responses only. Rows that repeat that largest page_id are responses too. Null html is
-    an empty payload, a null url leaves out its header line, and a null page_id ranks
+    an empty payload, a null url is replaced by the record's own name, and a null page_id ranks
     lowest. An empty table makes an empty archive.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -70,6 +75,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     revisits = F.coalesce(~F.col("page_id").eqNullSafe(F.col("response_id")) & F.col("response_id").isNotNull(), F.lit(False))
     kind = F.when(revisits, "revisit").otherwise("response")
     header = _header(
+        date,
         kind,
         F.coalesce(F.col("page_id").cast("string"), F.lit("none")),
         F.when(revisits, F.col("response_id").cast("string")),
@@ -81,7 +87,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive: ``header`` and ``payload`` bytes and ``verified``, whether the payload still has its digest.
+    """The records of an archive: ``header`` and ``payload`` bytes and ``verified``, whether the payload still has its digest and length.
 
     A revisit record gets the payload that it refers to. ``record_bytes`` joins the two
     parts as they stand in a WARC file.
@@ -89,7 +95,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.parquet(f"{path}/payloads")
     intact = F.unhex(F.sha2("payload", 256)).eqNullSafe(F.col("digest"))
     records = spark.read.parquet(f"{path}/records").join(payloads, "digest", "left")
-    return records.select("header", "payload", intact.alias("verified"))
+    as_stated = F.octet_length(record_block()) == header_field("Content-Length").cast("long")
+    return records.select("header", "payload", (intact & F.coalesce(as_stated, F.lit(False))).alias("verified"))
 
 
 def header_field(name: str) -> Column:
@@ -98,14 +105,19 @@ def header_field(name: str) -> Column:
     return F.when(found != "", found)
 
 
+def record_block() -> Column:
+    """What follows the header of a record: its payload, or nothing if it is a revisit."""
+    return F.when(header_field("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+
+
 def record_bytes() -> Column:
-    """The whole record as in a WARC file; the block of a revisit record is empty."""
-    block = F.when(header_field("WARC-Type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return F.concat(F.col("header"), block, F.lit((CRLF + CRLF).encode()))
+    """The whole record as in a WARC file."""
+    return F.concat(F.col("header"), record_block(), F.lit((CRLF + CRLF).encode()))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
-    """Archive all pages and read them back: each page's payload length and digest, its record type and what it refers to.
+    """Archive all pages and read them back: each page's payload length and digest, its record type and what it refers to,
+    and the SHA-256 of the whole record as it stands in a WARC file.
 
     The archive goes to ``archive_path``, or to a scratch folder if none is given. A
     payload that no longer has its digest stops the job.
@@ -124,4 +136,5 @@ def archived_pages(spark: SparkSession, tables_dir: str, archive_path: str | Non
         sha1_base32(F.col("payload")).alias("payload_digest"),
         header_field("WARC-Type").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
+        F.sha2(record_bytes(), 256).alias("record_sha256"),
     )

@@ -1,10 +1,10 @@
 """Mixing sources to target sizes by pivotal dependent rounding, in DataFrame operations alone.
 
 A source with target t and size s wants t / s copies of each of its documents. The whole
-part is given to all; the fraction is a copy probability. Rounding pairs a document with
-the pool of those after it and moves probability mass between them, one way or the other
-at random so that every expectation is kept, until the document or the pool holds whole
-copies only. Mass is measured in words, so the words taken do not change on the way.
+part is given to all; the fraction is a copy probability. Rounding pairs two documents and
+moves probability mass between them, one way or the other at random so that every
+expectation is kept, until one of the two holds a whole copy or none. Mass is measured in
+words, so the words taken do not change on the way.
 Documents are dealt into groups of bounded size; what is left fractional in a group is
 one document, and these residuals are grouped again until each source has one.
 """
@@ -57,44 +57,35 @@ def _uniform(*parts: Column | str | int) -> Column:
 def _round_group(items: Column, seed: int) -> Column:
     """Round the items of one array, largest first; each gets p = 0 or 1, but for one that may stay between.
 
-    The pool after the current item started with ``mass`` words' worth of probability and
-    ``size`` words. Taking from it or giving to it scales all its probabilities alike, so
-    p becomes scale * p + shift for each.
+    The first item meets the second. Mass moves from one to the other until one of them is
+    whole, and the other goes on to meet the third.
     """
 
+    def probability(p: Column, size: Column) -> Column:
+        # Within a millionth of a word an item counts as whole.
+        return F.when(p * size < 1e-6, 0.0).when((1 - p) * size < 1e-6, 1.0).otherwise(p)
+
     def step(state: Column, item: Column) -> Column:
-        size = item["size"].cast("double")
-        p = F.least(F.lit(1.0), F.greatest(F.lit(0.0), state["scale"] * item["p"] + state["shift"]))
-        pool_size = F.greatest(F.lit(0.0), state["size"] - size)
-        mass = F.least(pool_size, F.greatest(F.lit(0.0), state["mass"] - p * size))
-        room = pool_size - mass
-        up, down = F.least((1 - p) * size, mass), F.least(p * size, room)
-        rises = _uniform(item["id"], item["size"], seed) * (up + down) < down
+        kept = state["last"]
+        up = F.least((1 - kept["p"]) * kept["size"], item["p"] * item["size"])
+        down = F.least(kept["p"] * kept["size"], (1 - item["p"]) * item["size"])
+        rises = _uniform(item["id"], item["size"], kept["id"], seed) * (up + down) < down
         moved = F.when(rises, up).otherwise(-down)
-        # Within a millionth of a word the last of an item or pool counts as moved.
-        new_p = p + moved / size
-        new_p = F.when(new_p * size < 1e-6, 0.0).when((1 - new_p) * size < 1e-6, 1.0).otherwise(new_p)
-        pool_part = F.when(rises, up / F.when(mass > 0, mass)).otherwise(down / F.when(room > 0, room))
-        factor = 1 - F.coalesce(pool_part, F.lit(0.0))
-        return F.struct(
-            F.array_append(state["done"], F.struct(item["size"].alias("size"), item["id"].alias("id"), new_p.alias("p"))).alias("done"),
-            (state["scale"] * factor).alias("scale"),
-            (state["shift"] * factor + F.when(rises, 0.0).otherwise(1 - factor)).alias("shift"),
-            pool_size.alias("size"),
-            (mass - moved).alias("mass"),
+        pair = F.struct(
+            F.struct(kept["size"].alias("size"), kept["id"].alias("id"), probability(kept["p"] + moved / kept["size"], kept["size"]).alias("p")).alias("kept"),
+            F.struct(item["size"].alias("size"), item["id"].alias("id"), probability(item["p"] - moved / item["size"], item["size"]).alias("p")).alias("item"),
         )
+        # One element, so that the pair is worked out once.
+        return F.get(F.transform(F.array(pair), lambda x: settle(state["done"], x["kept"], x["item"])), F.lit(0))
 
-    def total(value) -> Column:
-        return F.aggregate(items, F.lit(0.0), lambda acc, x: acc + value(x))
+    def settle(done: Column, kept: Column, item: Column) -> Column:
+        whole = kept["p"].isin(0.0, 1.0)
+        settled, last = F.when(whole, kept).otherwise(item), F.when(whole, item).otherwise(kept)
+        return F.struct(F.array_append(done, settled).alias("done"), last.alias("last"))
 
-    start = F.struct(
-        F.array().cast(f"array<{_ITEM}>").alias("done"),
-        F.lit(1.0).alias("scale"),
-        F.lit(0.0).alias("shift"),
-        total(lambda x: x["size"].cast("double")).alias("size"),
-        total(lambda x: x["size"] * x["p"]).alias("mass"),
-    )
-    return F.aggregate(items, start, step, lambda state: state["done"])
+    start = F.struct(F.array().cast(f"array<{_ITEM}>").alias("done"), F.get(items, F.lit(0)).alias("last"))
+    others = F.slice(items, F.lit(2), F.size(items))
+    return F.aggregate(others, start, step, lambda state: F.array_append(state["done"], state["last"]))
 
 
 def _rounded(items: DataFrame, largest_source: int) -> DataFrame:
@@ -123,7 +114,7 @@ def mix_sources(
     """Each document's id and source with its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The words taken from a source, size times copies over its documents, miss its target
-    by less than half of one document, commonly a small one. Rows that repeat an id within
+    by at most half of one document. Rows that repeat an id within
     a source get the same copies. Null texts have size 0; documents without words get no
     copies. Null sources form a source of their own. An empty table gives no rows.
     """
