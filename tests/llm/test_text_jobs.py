@@ -173,6 +173,32 @@ def test_archive_gives_records_back(spark, workdir):
     assert bytes(found[4].record).endswith(b"Content-Length: 5\r\n\r\nother\r\n\r\n")
 
 
+def test_phrases_equal_a_plain_search_for_longest_matches():
+    samples = {"x": ["abab abba baab"], "y": ["cdcd dccd ccdd abd"]}
+    model = LanguageModel(samples)
+    for text in ("abba", "dccd ab", "abc abd zz", "baab abba cd"):
+        letters, found = model.phrases([text])
+        assert letters[0] == sum(c.isalpha() for c in text)
+        for k, lang in enumerate(model.languages):
+            sample, count, phrase = samples[lang][0] + " ", 1, ""
+            for char in text + " ":
+                if phrase + char in sample:
+                    phrase += char
+                else:
+                    count, phrase = count + 1, char if char in sample else ""
+            assert found[0][k] == count
+
+
+def test_scripts_with_thousands_of_letters_keep_tables_small():
+    pick = random.Random(4)
+    scripts = {lang: [chr(first + pick.randrange(3000)) for _ in range(40_000)] for lang, first in (("one", 0x4E00), ("two", 0x4E00 + 6000))}
+    latin = " ".join(words(1, 6000))
+    model = LanguageModel({lang: ["".join(letters)] for lang, letters in scripts.items()} | {"latin": [latin]})
+    assert sum(table.nbytes for table in model._tables) < 100e6
+    texts = ["".join(pick.sample(letters, 50)) for letters in scripts.values()] + [latin[500:700]]
+    assert model.predict(texts)[0] == ["one", "two", "latin"]
+
+
 def test_languages_of_texts_not_learnt_from(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, f"{data_dir}/sf0.001").join(docs, "doc_id").filter("held_out").collect()

@@ -4,7 +4,9 @@ The parser of a language reads a text as the longest phrases that occur in a sam
 that language. The fewer bits it takes to name them, the closer the text is to the
 language; naming a phrase of a longer sample takes more. A suffix
 automaton of the sample finds longest matches one character at a time. Its transitions
-are laid out as a table, so that a task parses many stretches of text side by side.
+are laid out as a table, so that a task parses many stretches of text side by side. Of a
+script with thousands of letters the rarer ones share symbols, so that the table's size
+depends on the sample alone.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textgraph.llm.joins import in_hashed_share
 from textgraph.llm.text import slices
 from textgraph.sources.tables import read_table
 
@@ -25,6 +28,8 @@ from textgraph.sources.tables import read_table
 SAMPLE_CHARS, SAMPLE_DOCUMENTS, PART_CHARS = 40_000, 600, 1_000
 # Texts are parsed in stretches of this many characters.
 STRETCH = 256
+# A language tells so many symbols apart.
+SYMBOLS = 128
 _BREAK = 1 << 30
 
 
@@ -71,45 +76,56 @@ def suffix_automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
 
 
 class LanguageModel:
-    """One parsing table per language over a shared alphabet."""
+    """One parsing table per language, each over an alphabet of its own."""
 
     def __init__(self, samples: dict[str, list[str]]):
         self._letters = letter_classes()
         folded = {lang: [self._fold(text) for text in texts] for lang, texts in samples.items()}
         alphabet = np.unique(np.concatenate([part for texts in folded.values() for part in texts] or [np.zeros(1, np.uint32)]))
-        # Symbol 0 stands for letters no sample has, 1 for anything between words.
-        self._symbols = np.zeros(0x110000, np.int16)
-        self._symbols[alphabet] = np.arange(len(alphabet)) + 2
-        self._symbols[0] = 1
+        # Letter 0 stands for those no sample has, 1 for anything between words.
+        self._numbers = np.zeros(0x110000, np.int32)
+        self._numbers[alphabet] = np.arange(len(alphabet)) + 2
+        self._numbers[0] = 1
         self._count = len(alphabet) + 2
         self.languages = sorted(samples, key=lambda lang: lang.encode())
-        parts = [np.concatenate(folded[lang]) for lang in self.languages]
-        self._tables = [self._table(sample) for sample in parts]
+        parts = [self._numbers[np.concatenate(folded[lang])] for lang in self.languages]
+        self._symbols = [self._alphabet(sample) for sample in parts]
+        self._tables = [self._table(symbols[sample], int(symbols.max()) + 1) for symbols, sample in zip(self._symbols, parts, strict=True)]
         # A phrase is named by its place in the sample and the letter it breaks off at, so a
         # language with more text gains nothing from matching longer, nor one with little from cheap places.
         self._bits = np.array([np.log2(max(2, len(sample))) + np.log2(self._count) for sample in parts])
 
+    def _alphabet(self, sample: np.ndarray) -> np.ndarray:
+        """The symbol of every letter: 0 if the sample lacks it, its own for the most common ones, a shared one for others."""
+        counts = np.bincount(sample, minlength=self._count)
+        known = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        symbols = np.zeros(self._count, np.int16)
+        own = SYMBOLS - 1 if len(known) < SYMBOLS else SYMBOLS // 2
+        symbols[known[:own]] = np.arange(len(known[:own])) + 1
+        symbols[known[own:]] = own + 1 + np.arange(len(known[own:])) % (SYMBOLS - 1 - own or 1)
+        return symbols
+
     def _fold(self, text: str) -> np.ndarray:
         """The lower-case letters of a text, with every run of other characters as one 0, and one at the end."""
         letters = self._letters[np.frombuffer((text + " ").encode("utf-32-le", "replace"), np.uint32)]
         return letters[(letters != 0) | np.concatenate(([True], letters[:-1] != 0))]
 
-    def _table(self, sample: np.ndarray) -> np.ndarray:
-        moves = suffix_automaton(self._symbols[sample], self._count)
+    def _table(self, sample: np.ndarray, symbols: int) -> np.ndarray:
+        moves = suffix_automaton(sample, symbols)
         # Where a phrase cannot go on, the next one starts with this symbol.
         restart = np.where(moves[0] >= 0, moves[0], 0) | _BREAK
-        return np.where(moves >= 0, moves, restart[None, :]).astype(np.int32).ravel()
+        return np.where(moves >= 0, moves, restart[None, :]).astype(np.int32)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Letters of each text, and its phrases per language."""
         folded = [self._fold(text) for text in texts]
         letters = np.array([int(np.count_nonzero(part)) for part in folded])
         stretches = np.array([-(-len(part) // STRETCH) for part in folded])
-        data = np.zeros((int(stretches.sum()), STRETCH), np.int16)
+        data = np.zeros((int(stretches.sum()), STRETCH), np.int32)
         lengths = np.zeros(len(data), np.int64)
         at = 0
         for part, count in zip(folded, stretches.tolist(), strict=True):
-            data[at : at + count].reshape(-1)[: len(part)] = self._symbols[part]
+            data[at : at + count].reshape(-1)[: len(part)] = self._numbers[part]
             lengths[at : at + count] = STRETCH
             lengths[at + count - 1] = len(part) - (count - 1) * STRETCH
             at += count
@@ -117,13 +133,14 @@ class LanguageModel:
         columns, active = np.ascontiguousarray(data[order].T), np.searchsorted(-lengths[order], -np.arange(STRETCH), side="left")
         starts = np.concatenate(([0], np.cumsum(stretches)))
         result = np.zeros((len(texts), len(self.languages)), np.int64)
-        for k, table in enumerate(self._tables):
+        for k, (symbols, table) in enumerate(zip(self._symbols, self._tables, strict=True)):
+            width, moves = table.shape[1], table.ravel()
             state, broken = np.zeros(len(data), np.int32), np.zeros(len(data), np.int64)
             for step in range(STRETCH):
                 n = active[step]
                 if not n:
                     break
-                moved = table[state[:n] * self._count + columns[step, :n]]
+                moved = moves[state[:n] * width + symbols[columns[step, :n]]]
                 broken[:n] += moved >> 30
                 state[:n] = moved & (_BREAK - 1)
             back = np.empty_like(broken)
@@ -164,12 +181,15 @@ def learn_languages(
 ) -> LanguageModel:
     """A model from about ``chars`` characters of each language, in parts from anywhere in at most ``documents`` random texts.
 
-    Rows without text or language are left out. The sample comes to the driver, and its
+    Rows without text or language are left out, and copies count once. The sample comes to the driver, and its
     size depends on the number of languages alone.
     """
+    # Of a language with many documents only a share takes part, so that no task gets more as the table grows.
+    counts = labelled.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).agg((F.lit(8.0 * documents) / F.count(F.lit(1))).alias("_share"))
+    labelled = labelled.join(F.broadcast(counts), F.col(lang) == F.col("_lang")).filter(in_hashed_share(F.col(text), F.col("_share")))
     start = F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.char_length(text) - PART_CHARS)) + 1
     part = F.substring(F.col(text), start.cast("int"), F.lit(PART_CHARS)).alias("text")
-    rows = labelled.select(F.col(lang).alias("lang"), part).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select(F.col(lang).alias("lang"), part).filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     samples: dict[str, list[str]] = {}
     for row in rows.withColumn("place", place).filter(F.col("place") <= documents).collect():
