@@ -238,3 +238,21 @@ def test_pagerank_job_resumes_and_refuses_an_existing_output(spark, workdir):
 
 def test_teleport_pagerank_of_an_empty_graph(spark):
     assert pr.teleport_pagerank(link_rows(spark, []), 2).count() == 0
+
+
+def test_a_graph_has_as_many_partitions_as_its_edges_need(spark, monkeypatch):
+    small = pr.rank_graph(link_rows(spark, ODD_GRAPH))
+    assert small.edges.rdd.getNumPartitions() == small.partitions == 1
+    monkeypatch.setattr(pr, "PARTITION_EDGES", 20)
+    ring = link_rows(spark, [f"{i} {(i + 1) % 400}" for i in range(400)])
+    large = pr.rank_graph(ring)
+    assert large.edges.rdd.getNumPartitions() == large.partitions == 20
+    assert ranks(pr.pagerank(ring, 3)) == pytest.approx({str(i): 1.0 for i in range(400)}, rel=1e-12)
+
+
+def test_until_stable_runs_on_while_pages_still_drop_out(spark):
+    # The chain loses one page a round, while the ranks of the pair stay as they are.
+    chain = ["a b", "b a", *(f"{i} {i + 1}" for i in range(5))]
+    result = pr.pagerank_until_stable(link_rows(spark, chain)).collect()
+    assert {r["id"]: r["rank"] for r in result} == {"a": 1.0, "b": 1.0}
+    assert {r["rounds"] for r in result} == {7}
