@@ -256,3 +256,8 @@ def test_until_stable_runs_on_while_pages_still_drop_out(spark):
     result = pr.pagerank_until_stable(link_rows(spark, chain)).collect()
     assert {r["id"]: r["rank"] for r in result} == {"a": 1.0, "b": 1.0}
     assert {r["rounds"] for r in result} == {7}
+
+
+def test_a_chain_loses_one_page_a_round(spark):
+    rows = link_rows(spark, ["a b", "b a", *(f"{i} {i + 1}" for i in range(5))])
+    assert {r["id"]: r["last_round"] for r in pr.lost_sources(rows, 4).collect()} == {"0": 0, "1": 1, "2": 2, "3": 3}
