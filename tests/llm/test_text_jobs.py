@@ -263,6 +263,16 @@ def test_wrapped_licences(spark):
     assert sorted((r.doc_id, r.family) for r in found) == list(enumerate(headers))
 
 
+def test_licences_wrapped_over_many_short_lines(spark):
+    model = train_classifier(table(spark, [" ".join(words(i, 40)) for i in range(80)]))
+    notice = NOTICES["GPL-3.0"][1]
+    texts = ["one\n\ntwo\n" + notice.replace(" ", "\n"), ("\n" + " " * 70).join(["first", *notice.split()])]
+    found = find_licenses(table(spark, texts), model).collect()
+    # The first telltale word is "License", the eighth word of the notice.
+    at = [word.startswith("License") for word in notice.split()].index(True)
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 3 + at, "GPL-3.0"), (1, 1 + at, "GPL-3.0")]
+
+
 def test_licences_with_like_notices(spark):
     model = train_classifier(table(spark, [" ".join(words(i, 40)) for i in range(80)]))
     texts = {
