@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from textgraph.operators import social
 from textgraph.operators.links import link_groups
 from textgraph.operators.social import friend_cores
 
@@ -51,3 +52,15 @@ def test_cores_by_taking_people_away(spark):
             left[friend].discard(person)
     found = friend_cores(spark.createDataFrame(edges, "src string, dst string")).collect()
     assert sorted(map(tuple, found)) == sorted((a, len(friends[a]), core[a]) for a in friends)
+
+
+def test_rounds_do_not_store_everyone_anew(spark, monkeypatch):
+    stored, store = [], social.cut_lineage
+    monkeypatch.setattr(social, "cut_lineage", lambda table: stored.append(table) or store(table))
+    chain = spark.createDataFrame([(f"c{i}", f"c{i + 1}") for i in range(12)], "src string, dst string")
+    assert {row.core for row in friend_cores(chain).collect()} == {1}
+    assert len(stored) <= 2
+
+
+def test_nobody_has_friends(spark):
+    assert friend_cores(spark.createDataFrame([("a", "a")], "src string, dst string")).collect() == []

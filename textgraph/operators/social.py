@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textgraph.session import cut_lineage
+from textgraph.session import cut_lineage, delete_path, scratch_path
 
 
 def friend_lists(edges: DataFrame) -> DataFrame:
@@ -71,27 +73,51 @@ def friendships(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(F.inline(F.array(*ways))).distinct()
 
 
+def _core_reached(n: str) -> Column:
+    """For a row of people's friends counted by ``value``: the largest k up to it for which k friends have k or more."""
+    return F.least("value", F.sum(n).over(Window.partitionBy("id").orderBy(F.desc("value"))))
+
+
 def friend_cores(edges: DataFrame) -> DataFrame:
     """``id, n_friends, core``: the largest k for which a person is in a set where all have k friends within it.
 
     Everyone starts from their number of friends. Each round lowers a person's value to
     the largest k for which k friends have values of k or more, until no value changes.
-    A round adds up how many friends have each value, so no friend list is gathered.
-    Values settle after a few rounds in common networks; a long chain of people takes as
-    many rounds as half its length.
+    How many friends have each value is kept as a sum of changes: only people whose value
+    fell tell their friends, and only those who heard of a change count anew. So a round
+    moves few rows once most values have settled, and no friend list is gathered. Values
+    settle after a few rounds in common networks; a long chain of people takes as many
+    rounds as half its length.
     """
-    known = cut_lineage(friendships(edges))
-    friends = cut_lineage(known.groupBy("id").agg(F.count(F.lit(1)).alias("n_friends")))
-    cores, total = friends.withColumnRenamed("n_friends", "core"), None
-    by_value = Window.partitionBy("id").orderBy(F.desc("value"))
-    while True:
-        values = known.join(cores.select(F.col("id").alias("friend"), F.col("core").alias("value")), "friend")
-        counts = values.groupBy("id", "value").agg(F.count(F.lit(1)).alias("n"))
-        reached = counts.select("id", F.least("value", F.sum("n").over(by_value)).alias("core"))
-        cores = cut_lineage(reached.groupBy("id").agg(F.max("core").alias("core")))
-        last, total = total, cores.agg(F.sum("core")).first()[0]
-        if total == last:
-            return friends.join(cores, "id")
+    spark = edges.sparkSession
+    folder = scratch_path(spark, "friend-cores")
+    friendships(edges).write.parquet(f"{folder}/friendships")
+    known = spark.read.parquet(f"{folder}/friendships")
+    known.groupBy("id").agg(F.count(F.lit(1)).alias("value")).withColumn("old", F.lit(None).cast("long")).write.parquet(f"{folder}/fallen/0")
+    for turn in count():
+        fallen = spark.read.schema("id string, value long, old long").parquet(f"{folder}/fallen/{turn}")
+        if turn and fallen.isEmpty():
+            break
+        heard = known.join(fallen.withColumnRenamed("id", "friend"), "friend")
+        changes = F.array(F.struct("value", F.lit(1).alias("n")), F.struct(F.col("old").alias("value"), F.lit(-1).alias("n")))
+        changed = heard.select("id", F.inline(changes)).where(F.col("value").isNotNull()).groupBy("id", "value").agg(F.sum("n").alias("n"))
+        changed.write.parquet(f"{folder}/changes/turn={turn}")
+        counts = spark.read.schema("id string, value long, n long, turn int").parquet(f"{folder}/changes")
+        # Read by itself, a round's table is known to be small and is copied to where the counts lie.
+        told = spark.read.schema("id string").parquet(f"{folder}/changes/turn={turn}")
+        asked = counts.join(told, "id", "left_semi").repartition("id")
+        before = F.sum(F.when(F.col("turn") < turn, F.col("n")).otherwise(0))
+        summed = asked.groupBy("id", "value").agg(F.sum("n").alias("n"), before.alias("before"))
+        reached = summed.select("id", "n", _core_reached("n").alias("value"), _core_reached("before").alias("old"))
+        # Nobody has counted before the first round, when values are numbers of friends.
+        old = F.max("old") if turn else F.sum("n")
+        cores = reached.groupBy("id").agg(F.max("value").alias("value"), old.alias("old"))
+        cores.where("value < old").write.parquet(f"{folder}/fallen/{turn + 1}")
+    summed = counts.repartition("id").groupBy("id", "value").agg(F.sum("n").alias("n"))
+    reached = summed.select("id", "n", _core_reached("n").alias("core"))
+    cores = cut_lineage(reached.groupBy("id").agg(F.sum("n").alias("n_friends"), F.max("core").alias("core")))
+    delete_path(spark, folder)
+    return cores
 
 
 def nearby_incidents(incidents: DataFrame, days: int = 30) -> DataFrame:
