@@ -11,6 +11,7 @@ from textgraph.llm.components import connected_components
 from textgraph.llm.edit_fingerprints import fingerprint_edits, near_by_bands
 from textgraph.llm.language import LanguageModel, document_languages, identify_languages, learn_languages
 from textgraph.llm.licenses import NOTICES, find_licenses, train_classifier
+from textgraph.llm import line_quality
 from textgraph.llm.line_quality import judge_documents
 from textgraph.llm.mixing import mix_sources
 from textgraph.llm.passages import remove_repeated_passages
@@ -63,6 +64,17 @@ def test_passages_go_where_an_earlier_document_has_them(spark):
     assert found[0].kept_text == texts[0] and found[3].kept_text == ""
 
 
+def test_only_copies_are_gathered_before_pages_are_grouped(spark, monkeypatch):
+    gathered, first = [], line_quality.link_similar
+    monkeypatch.setattr(line_quality, "link_similar", lambda pages, id: gathered.append(sorted(r.text for r in pages.collect())) or first(pages, id))
+    stored, store = [], line_quality.cut_lineage
+    monkeypatch.setattr(line_quality, "cut_lineage", lambda rows: stored.append(store(rows)) or stored[-1])
+    texts = [f"Made up for the test\npage {chr(97 + i)} alone" for i in range(21)]
+    judge_documents(table(spark, [*texts, texts[0]])).collect()
+    assert gathered == [sorted(texts)]
+    assert [t.count() for t in stored if t.columns == ["page"]] == [21, 1]
+
+
 def test_quality_counts_and_shared_lines(spark):
     notice = " ".join(words(4, 60))
     texts = [f"{' '.join(words(i, 80))}\n{notice}" for i in range(10, 35)] + [f"{notice}\nsome few words more", None, "", "#a b a b a b\nx\nx\n"]

@@ -45,7 +45,11 @@ def _groups(docs: DataFrame, host: str, text: str, pages: DataFrame) -> DataFram
     """Each of ``pages`` with its ``group``: the pages that similar five-word shingles link it with."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "pages")
     texts = docs.select(_page(host, text).alias("page"), F.col(text).alias("text")).join(broadcast_if_small(pages), "page", "left_semi")
-    texts.groupBy("page").agg(F.first("text").alias("text")).write.parquet(path)
+    # Only copies have to meet, so that one of them is kept; all other texts stay where they are.
+    copied = cut_lineage(texts.groupBy("page").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("page"))
+    copied = broadcast_if_small(copied)
+    kept = texts.join(copied, "page", "left_semi").groupBy("page").agg(F.first("text").alias("text"))
+    texts.join(copied, "page", "left_anti").unionByName(kept).write.parquet(path)
     groups = cut_lineage(link_similar(spark.read.parquet(path), "page").select("page", F.col("component_id").alias("group")))
     delete_path(spark, path)
     return groups
