@@ -86,7 +86,7 @@ class WordEncoder:
             self._words.clear()
         if len(self._stems) > WORDS_KEPT:
             self._stems.clear()
-        self._learn({word for words in split for word in words if word not in self._words})
+        self._learn(set().union(*split).difference(self._words))
         for words in split:
             yield np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
 
@@ -120,4 +120,5 @@ class WordEncoder:
         # A word of lower-case letters is a single piece to the tokenizer's model, which is asked directly.
         tokenize, ids = self._encoder.model.tokenize, self._id_bytes
         for stem in stems:
-            self._stems[stem] = b"".join([ids[token.id] for token in tokenize(stem.translate(self._as_bytes))])
+            letters = stem if stem.isascii() else stem.translate(self._as_bytes)
+            self._stems[stem] = b"".join([ids[token.id] for token in tokenize(letters)])
