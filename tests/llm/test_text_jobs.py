@@ -35,6 +35,16 @@ def test_components_take_the_smallest_node(spark):
     assert {tuple(r) for r in found} == {(i, 10) for i in range(10, 41)} | {(3, 3), (5, 3)}
 
 
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)] + [(2, 3), (3, 4)], "a long, b long").checkpoint()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("components", "components of a small graph")
+    assert connected_components(edges).count() == 40
+    context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup("components") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages) <= 40
+
+
 def test_similar_documents_equal_brute_force(spark):
     base = words(1, 120)
     texts = [" ".join(base), " ".join(base).upper(), None, "", "two words", "Two  words"]

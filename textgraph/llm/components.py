@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textgraph.session import cut_lineage
 
 
-def _to_smallest(edges: DataFrame, node: str, other: str) -> DataFrame:
+def _with_least(edges: DataFrame, node: str, other: str) -> DataFrame:
     """``edges`` with the smallest ``other`` of each ``node``."""
-    return edges.join(edges.groupBy(node).agg(F.min(other).alias("_least")), node)
+    return edges.withColumn("_least", F.min(other).over(Window.partitionBy(node)))
+
+
+def _both(first: tuple[str, str], second: tuple[str, str], names: tuple[str, str]) -> F.Column:
+    """Two rows of two columns from each one, without reading the table twice."""
+    return F.inline(F.array(*(F.struct(*(F.col(c).alias(name) for c, name in zip(pair, names, strict=True))) for pair in (first, second))))
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -18,19 +23,18 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Each round ties the larger neighbours of a node, then the smaller ones, to the smallest
     node among them, until every component is a star. The rounds grow with the logarithm
-    of the components' sizes, and each is checkpointed.
+    of the components' sizes, and each is checkpointed. A round never adds edges and moves
+    them twice, as most graphs are small and each move costs a file for every partition.
     """
     ends = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    current, state = cut_lineage(ends.distinct()), None
+    current = cut_lineage(ends.distinct())
     while True:
-        after = tuple(current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if after == state:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = after
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both, "a", "b").filter("b > a").select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct()
-        small = _to_smallest(large, "a", "b")
-        small = small.select("b", "_least").filter("b > _least").toDF("a", "b").unionByName(small.select("a", "_least").toDF("a", "b"))
-        current = cut_lineage(small.distinct())
+        # In a star every node is tied to one other, and the centre to itself.
+        tied = current.select(_both(("a", "b"), ("b", "b"), ("node", "component")))
+        tied = tied.groupBy("node").agg(F.min("component").alias("component"), F.max("component").alias("_largest"))
+        if not tied.agg(F.max(F.col("component") < F.col("_largest"))).first()[0]:
+            return tied.select("node", "component")
+        seen = _with_least(current.select(_both(("a", "b"), ("b", "a"), ("node", "other"))), "node", "other")
+        large = seen.filter("other > node").select(F.col("other").alias("a"), F.least("node", "_least").alias("b"))
+        small = _with_least(large, "a", "b")
+        current = cut_lineage(small.select(F.when(F.col("b") > F.col("_least"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("_least").alias("b")))
