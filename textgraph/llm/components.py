@@ -8,33 +8,25 @@ from pyspark.sql import functions as F
 from textgraph.session import cut_lineage
 
 
-def _with_least(edges: DataFrame, node: str, other: str) -> DataFrame:
-    """``edges`` with the smallest ``other`` of each ``node``."""
-    return edges.withColumn("_least", F.min(other).over(Window.partitionBy(node)))
-
-
-def _both(first: tuple[str, str], second: tuple[str, str], names: tuple[str, str]) -> F.Column:
-    """Two rows of two columns from each one, without reading the table twice."""
-    return F.inline(F.array(*(F.struct(*(F.col(c).alias(name) for c, name in zip(pair, names, strict=True))) for pair in (first, second))))
-
-
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and ``component``, the smallest node that it is linked with, for every end of an edge.
 
     Each round ties the larger neighbours of a node, then the smaller ones, to the smallest
     node among them, until every component is a star. The rounds grow with the logarithm
     of the components' sizes, and each is checkpointed. A round never adds edges and moves
-    them twice, as most graphs are small and each move costs a file for every partition.
+    them few times, as most graphs are small and each move costs a file for every partition.
     """
     ends = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
     current = cut_lineage(ends.distinct())
     while True:
         # In a star every node is tied to one other, and the centre to itself.
-        tied = current.select(_both(("a", "b"), ("b", "b"), ("node", "component")))
+        ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
+        tied = current.select(F.inline(ends))
         tied = tied.groupBy("node").agg(F.min("component").alias("component"), F.max("component").alias("_largest"))
         if not tied.agg(F.max(F.col("component") < F.col("_largest"))).first()[0]:
             return tied.select("node", "component")
-        seen = _with_least(current.select(_both(("a", "b"), ("b", "a"), ("node", "other"))), "node", "other")
-        large = seen.filter("other > node").select(F.col("other").alias("a"), F.least("node", "_least").alias("b"))
-        small = _with_least(large, "a", "b")
+        # Most edges of a large component meet in its smallest node; Spark splits such a key in a join, not in a window.
+        least = current.groupBy("a").agg(F.min("b").alias("_least")).withColumnRenamed("a", "_node")
+        large = current.join(least, F.col("b") == F.col("_node"), "left").select("a", F.coalesce("_least", "b").alias("b"))
+        small = large.withColumn("_least", F.min("b").over(Window.partitionBy("a")))
         current = cut_lineage(small.select(F.when(F.col("b") > F.col("_least"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("_least").alias("b")))
