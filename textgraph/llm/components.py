@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     current = cut_lineage(ends.distinct())
     while True:
         # In a star every node is tied to one other, and the centre to itself.
-        ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), F.struct(F.col("b").alias("node"), F.col("b").alias("component")))
-        tied = current.select(F.inline(ends))
+        pairs = F.array(*(F.struct(F.col(node).alias("node"), F.col("b").alias("component")) for node in ("a", "b")))
+        tied = current.select(F.inline(pairs))
         tied = tied.groupBy("node").agg(F.min("component").alias("component"), F.max("component").alias("_largest"))
         if not tied.agg(F.max(F.col("component") < F.col("_largest"))).first()[0]:
             return tied.select("node", "component")
