@@ -2,13 +2,14 @@ import base64
 import hashlib
 import random
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from textgraph.llm.archive import header_field, read_archive, record_bytes, sha1_base32, write_archive
 from textgraph.llm.components import connected_components
-from textgraph.llm.edit_fingerprints import fingerprint_edits, near_by_bands
+from textgraph.llm.edit_fingerprints import document_fingerprints, fingerprint_edits, near_by_bands
 from textgraph.llm.language import LanguageModel, document_languages, identify_languages, learn_languages
 from textgraph.llm.licenses import NOTICES, find_licenses, train_classifier
 from textgraph.llm import line_quality
@@ -16,6 +17,7 @@ from textgraph.llm.line_quality import judge_documents
 from textgraph.llm.mixing import mix_sources
 from textgraph.llm.passages import remove_repeated_passages
 from textgraph.llm.similarity_join import link_similar
+from textgraph.session import checkpoint_root
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -263,6 +265,22 @@ def test_near_copies_beside_an_unlike_document_of_their_band(spark):
     assert {(r.doc_id, r.first) for r in found} == {(3, 2), (4, 2)}
 
 
+def test_fingerprints_are_stored_as_bytes(spark, workdir):
+    texts = [" ".join(words(i, 3)) for i in range(2000)]
+    table(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+
+    def stored():
+        return {path: path.stat().st_size for path in Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*")}
+
+    before = stored()
+    found = document_fingerprints(spark, workdir)
+    size = sum(size for path, size in stored().items() if path not in before)
+    # Two fingerprints and a digest take 288 bytes, and grouping stores one fingerprint again.
+    assert 0 < size < 600 * len(texts)
+    kept = ["doc_id", "edited_sha256", "fingerprint", "edited_fingerprint"]
+    assert sorted(found.select(kept).collect()) == sorted(fingerprint_edits(table(spark, texts)).select(kept).collect())
+
+
 def test_licences_in_ordinary_text(spark):
     plain = [" ".join(words(i, 40)) for i in range(80)]
     docs = table(spark, plain + [None, ""])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textgraph.llm.components import connected_components
 from textgraph.llm.joins import broadcast_if_small
@@ -190,19 +191,23 @@ def _compare(least: float):
 def near_by_bands(prints: DataFrame, id: str = "doc_id", bands: int = 26, width: int = 8, least: float = 0.8) -> DataFrame:
     """Pairs (``id``, ``first``, ``likeness``) that join documents whose fingerprints agree on at least ``least`` of their samples.
 
-    ``prints`` has an id and a ``fingerprint``. A band is ``width`` samples drawn over the
+    ``prints`` has an id and a ``fingerprint``, as bytes or in hex. It is read twice, so give
+    a stored or checkpointed table. A band is ``width`` samples drawn over the
     fingerprint; all documents equal in one are compared, but a pair that others already
     join is left out, so a group gives pairs in proportion to its size. Equal fingerprints
     are joined through their smallest id. Rows without an id are in no pair.
     """
     random = np.random.RandomState(_SEED + 1)
     picks = [random.choice(SAMPLES, width, replace=False).tolist() for _ in range(bands)]
-    keys = [F.xxhash64(F.lit(i), *(F.substring("fingerprint", 2 * k + 1, 2) for k in pick)) for i, pick in enumerate(picks)]
-    prints = cut_lineage(prints.select(F.col(id).alias("id"), "fingerprint").filter("id IS NOT NULL"))
-    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("set_id")))
-    copies = prints.join(firsts, "fingerprint").filter("set_id < id").select("id", F.col("set_id").alias("first"), F.lit(1.0).alias("likeness"))
+    keys = [F.xxhash64(F.lit(i), *(F.substring("fingerprint", k + 1, 1) for k in pick)) for i, pick in enumerate(picks)]
+    in_bytes = isinstance(prints.schema["fingerprint"].dataType, T.BinaryType)
+    fingerprint = F.col("fingerprint") if in_bytes else F.unhex("fingerprint")
+    prints = prints.select(F.col(id).alias("id"), fingerprint.alias("fingerprint")).filter("id IS NOT NULL")
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("set_id"), F.max("id").alias("last")))
+    copied = broadcast_if_small(firsts.filter("set_id < last").select("fingerprint", "set_id"))
+    copies = prints.join(copied, "fingerprint").filter("set_id < id").select("id", F.col("set_id").alias("first"), F.lit(1.0).alias("likeness"))
     tiled = tile_companies(firsts.select(F.explode(F.array(*keys)).alias("key"), "set_id")).join(firsts, "set_id")
-    tiled = tiled.select("key", "tile", "set_id", F.unhex("fingerprint").alias("fingerprint"))
+    tiled = tiled.select("key", "tile", "set_id", "fingerprint")
     tiled = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile", "set_id")
     pairs = tiled.mapInArrow(_compare(least), "id long, first long, likeness double").filter("first < id")
     return copies.unionByName(pairs).distinct().withColumnRenamed("id", id)
@@ -210,6 +215,10 @@ def near_by_bands(prints: DataFrame, id: str = "doc_id", bands: int = 26, width:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts, and ``near_group``, the smallest id among a document's near copies."""
-    prints = cut_lineage(fingerprint_edits(read_table(spark, tables_dir, "documents", ["doc_id", "text"])))
+    prints = fingerprint_edits(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    # Hex takes twice the bytes, so it is written out only in the result.
+    in_hex = ["edited_sha256", "fingerprint", "edited_fingerprint"]
+    prints = cut_lineage(prints.withColumns({name: F.unhex(name) for name in in_hex}))
     groups = connected_components(near_by_bands(prints), "doc_id", "first").toDF("doc_id", "_group")
-    return prints.join(broadcast_if_small(groups), "doc_id", "left").withColumn("near_group", F.coalesce("_group", "doc_id")).drop("_group")
+    found = prints.join(broadcast_if_small(groups), "doc_id", "left").withColumn("near_group", F.coalesce("_group", "doc_id")).drop("_group")
+    return found.withColumns({name: F.lower(F.hex(name)) for name in in_hex})
